@@ -54,3 +54,29 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     joined = ranked.join(offsets, cond, "inner")
     return joined.select(*df.columns,
                          (F.col("_before") + F.col("_rank")).cast("bigint").alias(count))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows with the same ``keys`` at or
+    before this row in ``order`` (a ROWS frame, so ties count in row order).
+
+    Same bucketing as :func:`running_count`: per-bucket totals are combined
+    map-side, earlier buckets give an offset, and the running sum within a
+    bucket is a window over (keys, bucket) only.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket") \
+                    .rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    offsets = per_bucket.select(*renamed, F.col("_bucket").alias("_obucket"),
+                                F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = b.withColumn("_within", F.sum(value).over(within))
+    cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)] + \
+           [F.col("_bucket") == F.col("_obucket")]
+    joined = ranked.join(offsets, cond, "inner")
+    return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
