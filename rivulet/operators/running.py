@@ -80,3 +80,28 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
            [F.col("_bucket") == F.col("_obucket")]
     joined = ranked.join(offsets, cond, "inner")
     return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
+
+
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+               bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows with the same ``keys``
+    strictly before this row in ``order`` (null for the first row).
+
+    Bucketed like :func:`running_count`, so a key holding most rows is still
+    spread over one task per bucket.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket") \
+                    .rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    offsets = per_bucket.select(*renamed, F.col("_bucket").alias("_obucket"),
+                                F.max("_m").over(earlier).alias("_before"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    ranked = b.withColumn("_within", F.max(value).over(within))
+    cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)] + \
+           [F.col("_bucket") == F.col("_obucket")]
+    joined = ranked.join(offsets, cond, "inner")
+    return joined.select(*df.columns, F.greatest("_before", "_within").alias(out))
