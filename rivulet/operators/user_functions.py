@@ -172,7 +172,7 @@ def reduce_in_order(df: DataFrame, key: str, order: str, reducer: OrderedReducer
         if states:
             yield flush()
 
-    def final(k, parts: pd.DataFrame) -> pd.DataFrame:
+    def final(k: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("_first", kind="stable")
         state = None
         for row in parts.to_dict("records"):

@@ -216,9 +216,8 @@ def publish_word_batches(spark: SparkSession, folder: str,
         F.floor(F.col("seq") / F.lit(batch_size)).cast("bigint").alias("send_batch"))
     published = assign_offsets(records, "seq")
     out = run_folder(spark, "publish_word_batches")
-    (published.select(*tl.RECORD_COLUMNS, "send_batch").write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy("send_batch").parquet(f"{out}/log"))
+    tl.write_log_batches(published.select(*tl.RECORD_COLUMNS, "send_batch"), f"{out}/log",
+                         "send_batch")
     return spark.read.parquet(f"{out}/log").select(*tl.RECORD_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.sources import fs
 from rivulet.sources.schemas import SCHEMAS
 
 
@@ -26,13 +27,16 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream with its declared schema.
 
-    The source watches ``folder`` and takes files named ``<name>.parquet``
-    (or part files below a folder of that name), so new files arriving in the
-    folder become new micro-batches.
+    The table may be a folder of part files (``<folder>/<name>`` or
+    ``<folder>/<name>.parquet``), in which case new files arriving there become
+    new micro-batches, or a single file ``<folder>/<name>.parquet``, which the
+    source picks out of ``folder`` by name.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    base = folder.rstrip("/")
+    for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
+        if fs.is_dir(spark, candidate):
+            return reader.parquet(candidate)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

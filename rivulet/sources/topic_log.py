@@ -106,3 +106,10 @@ def write_kafka(records: DataFrame, brokers: str, topic: str | None = None) -> N
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to a topic log in shared storage, one folder per topic."""
     records.write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def write_log_batches(records: DataFrame, path: str, batch: str) -> None:
+    """Write records to a topic log one folder per send batch, replacing only the
+    batches present: a batch sent again replaces itself instead of doubling."""
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(batch).parquet(path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -16,6 +17,8 @@ def duckdb_rows(folder: str, sql: str, tables=TABLES) -> tuple[list[str], list[t
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
+        if not os.path.exists(f"{folder}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
