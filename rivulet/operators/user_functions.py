@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
+from rivulet.session import ship_code
+
 
 def table_function(df: DataFrame, fn_class: type, return_type: str, arg: str) -> DataFrame:
     """Run a user table function on ``arg`` of every row and append its output
@@ -32,6 +34,7 @@ def table_function(df: DataFrame, fn_class: type, return_type: str, arg: str) ->
 
     ``fn_class`` has an ``eval(self, value)`` generator, as for ``@udtf``.
     """
+    ship_code(df.sparkSession)
     fn = udtf(fn_class, returnType=return_type)
     return df.lateralJoin(fn(F.col(arg).outer()))
 
@@ -41,6 +44,8 @@ def prepared_filter(df: DataFrame, column: str, prepare: Callable[[], Any],
     """Keep rows for which ``keep(prepared, values)`` is true; ``prepare`` runs once
     per task, before the first row is tested."""
 
+    ship_code(df.sparkSession)
+
     @pandas_udf("boolean")
     def decide(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         prepared = prepare()
@@ -54,6 +59,7 @@ def flat_map(df: DataFrame, fn: Callable[[Any], Iterable[tuple]], schema: str,
              columns: Sequence[str]) -> DataFrame:
     """Emit the tuples ``fn(row)`` returns for each row (a namedtuple of
     ``columns``), under a new ``schema``; input fields are not carried."""
+    ship_code(df.sparkSession)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,6 +92,7 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner, out:
     when it holds ``key_limit`` keys, so memory stays bounded; after the
     shuffle a key has at most a few partial values per task to fold.
     """
+    ship_code(df.sparkSession)
     keys = list(keys)
     partial_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}"
                                 for f in df.select(*keys).schema] + [f"_v {combiner.value_type}"])
@@ -144,6 +151,7 @@ def reduce_in_order(df: DataFrame, key: str, order: str, reducer: OrderedReducer
     their first row, which is exact for any reducer whose ``merge`` matches
     ``step``.
     """
+    ship_code(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
     order_type = df.schema[order].dataType.simpleString()
     partial_schema = f"{key} {key_type}, _first {order_type}, {reducer.state_schema}"

@@ -8,6 +8,8 @@ setting is missing; on a cluster a missing setting is an error.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -72,3 +74,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers.
+
+    Operators that run Python on executors (pandas UDFs, table functions,
+    state functions) pickle functions of this package by reference. The
+    package is zipped once per application and added with ``addPyFile`` --
+    the same as ``--py-files`` at submit time.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rivulet-code-")
+    archive = shutil.make_archive(os.path.join(folder, "rivulet"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="rivulet")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.session import ship_code
 from rivulet.sources.tables import read_stream
 
 OUTPUT = "seq bigint, word string, count string"
@@ -36,6 +37,7 @@ def count_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
 
 def counted_words(stream: DataFrame) -> DataFrame:
     """The per-word counter over a word stream (each msg_id once, null words skipped)."""
+    ship_code(stream.sparkSession)
     words = stream.dropDuplicates(["msg_id"]).filter(F.col("word").isNotNull()).select("seq", "word")
     return words.groupBy("word").applyInPandasWithState(
         count_rows, OUTPUT, "count bigint", "append", GroupStateTimeout.NoTimeout)

@@ -1,106 +1,113 @@
-"""Exactly-once word counts over the sentence stream, in checkpointed state.
-
-1. Per ``msg_id`` the state store keeps the chosen delivery -- the earliest
-   by emitted_at, then the smallest sentence. A new message emits +1 per
-   token; a delivery that beats the chosen one emits -1 for the old tokens
-   and +1 for the new; a redelivery or replayed batch emits nothing.
-2. The token deltas, blocked words removed, are summed per word in a
-   streaming aggregate (update mode), so the counts live in the checkpointed
-   state store and a restart neither loses nor doubles a count.
-3. Each micro-batch's changed counts are merged into a published count table
-   (``rivulet.streaming.published``), one version per batch id.
+"""Exactly-once word counts over the sentence stream.
+
+1. A streaming aggregate keeps, per ``msg_id``, the set of its distinct
+   deliveries, each tagged with the micro-batch time it arrived in. This is
+   the checkpointed state; a replayed batch adds nothing new to a set.
+2. For every message touched by a micro-batch, ``foreachBatch`` compares the
+   chosen delivery (earliest emitted_at, then the smallest sentence) before
+   and after the batch, using array functions only: a new message gives +1
+   per token, a delivery that beats the chosen one gives -1 for the old
+   tokens and +1 for the new, a redelivery gives nothing.
+3. The token deltas, blocked words removed, are summed per word and merged
+   into a published count table (``rivulet.streaming.published``), one
+   version per batch id, so a batch Spark runs again is not counted twice.
+
+Everything runs in the JVM; no Python function is called per message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import tokenize
-from rivulet.operators.lookups import upsert
 from rivulet.operators.words import drop_blocked
 from rivulet.sources.tables import read_stream
 from rivulet.streaming import published
 
-CHOICE_STATE = "emitted_at timestamp, sentence string, has_sentence boolean"
-DELTAS = "msg_id bigint, sentence string, delta int"
 COUNT_SCHEMA = "word string, count bigint"
 
 
-def _key(ts, sentence):
-    # earliest emitted_at, then non-null before null, then the smallest sentence
-    return (ts, sentence is None, sentence or "")
+def message_deliveries(stream: DataFrame) -> DataFrame:
+    """Streaming (msg_id, deliveries): the distinct deliveries of each message,
+    each a struct (ts, missing, sentence, seen) ordered so the smallest is the
+    chosen one; ``seen`` is the time of the micro-batch it arrived in."""
+    delivery = F.struct(F.col("emitted_at").alias("ts"), F.col("sentence").isNull().alias("missing"),
+                        F.col("sentence").alias("sentence"), F.current_timestamp().alias("seen"))
+    tagged = stream.select("msg_id", delivery.alias("delivery"))
+    return tagged.groupBy("msg_id").agg(F.collect_set("delivery").alias("deliveries"))
 
 
-def choose_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one delivery per message; emit token deltas when the choice changes."""
-    msg_id = key[0]
-    best = None
-    for batch in batches:
-        for ts, sentence in zip(batch["emitted_at"], batch["sentence"]):
-            sentence = None if pd.isna(sentence) else sentence
-            ts = pd.Timestamp(ts)
-            if best is None or _key(ts, sentence) < _key(*best):
-                best = (ts, sentence)
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        ts, sentence, has = state.get
-        old = (pd.Timestamp(ts), sentence if has else None)
-    if old is not None and not _key(*best) < _key(*old):
-        return
-    state.update((best[0].to_pydatetime(), best[1], best[1] is not None))
-    rows = [(msg_id, best[1], 1)]
-    if old is not None:
-        rows.append((msg_id, old[1], -1))
-    yield pd.DataFrame(rows, columns=["msg_id", "sentence", "delta"])
+def _choice(d: Column) -> Column:
+    return F.struct(d["ts"].alias("ts"), d["missing"].alias("missing"), d["sentence"].alias("sentence"))
 
 
-def message_deltas(stream: DataFrame) -> DataFrame:
-    """(msg_id, sentence, delta): +1 for a chosen delivery, -1 for one it replaces."""
-    return (stream.select("msg_id", "emitted_at", "sentence")
-                  .groupBy("msg_id")
-                  .applyInPandasWithState(choose_delivery, DELTAS, CHOICE_STATE, "append",
-                                          GroupStateTimeout.NoTimeout))
+def delivery_deltas(touched: DataFrame) -> DataFrame:
+    """(sentence, delta) for the messages touched by one micro-batch: +1 for a
+    newly chosen delivery, -1 for the delivery it replaces."""
+    now = F.array_max(F.transform("deliveries", lambda d: d["seen"]))
+    earlier = F.filter("deliveries", lambda d: d["seen"] < now)
+    best = _choice(F.array_min("deliveries"))
+    prev = F.when(F.size(earlier) > 0, _choice(F.array_min(earlier)))
+    choices = touched.select(best.alias("best"), prev.alias("prev"))
+    same = (F.col("prev.ts") == F.col("best.ts")) & \
+           (F.col("prev.missing") == F.col("best.missing")) & \
+           F.col("prev.sentence").eqNullSafe(F.col("best.sentence"))
+    changed = choices.filter(F.col("prev").isNull() | ~same)
+    added = changed.select(F.col("best.sentence").alias("sentence"), F.lit(1).alias("delta"))
+    removed = changed.filter(F.col("prev").isNotNull()) \
+        .select(F.col("prev.sentence").alias("sentence"), F.lit(-1).alias("delta"))
+    return added.unionByName(removed)
 
 
-def token_deltas(deltas: DataFrame) -> DataFrame:
-    """(word, delta) for every kept token of the changed deliveries."""
-    tokens = deltas.select("delta", F.explode(tokenize("sentence")).alias("word"))
-    return drop_blocked(tokens)
+def word_deltas(touched: DataFrame) -> DataFrame:
+    """(word, delta): the change of each kept word's count in one micro-batch."""
+    tokens = delivery_deltas(touched).select("delta", F.explode(tokenize("sentence")).alias("word"))
+    return drop_blocked(tokens).groupBy("word").agg(F.sum("delta").cast("bigint").alias("delta"))
 
 
-def streaming_word_counts(stream: DataFrame) -> DataFrame:
-    """Running (word, count) of kept tokens, each message once."""
-    return token_deltas(message_deltas(stream)).groupBy("word") \
-        .agg(F.sum("delta").cast("bigint").alias("count"))
+class CountPublisher:
+    """``foreachBatch`` function merging one micro-batch's deltas into the table."""
 
+    def __init__(self, path: str):
+        self.path = path
 
-def streaming_kept_total(stream: DataFrame) -> DataFrame:
-    """One running value: the number of kept tokens, each message once."""
-    return token_deltas(message_deltas(stream)).agg(
-        F.coalesce(F.sum("delta"), F.lit(0)).cast("bigint").alias("total"))
+    def __call__(self, touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
+        if published.is_published(spark, self.path, batch_id):
+            return
+        current = published.read_latest(spark, self.path, COUNT_SCHEMA)
+        deltas = word_deltas(touched)
+        merged = current.join(deltas, "word", "full").select(
+            "word", (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"))
+        published.publish(spark, self.path, batch_id, merged.filter(F.col("count") != 0))
 
 
-class CountPublisher:
-    """``foreachBatch`` function merging changed counts into the published table."""
+class TotalPublisher:
+    """``foreachBatch`` function keeping the one running total of kept tokens."""
 
     def __init__(self, path: str):
         self.path = path
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+    def __call__(self, touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
         if published.is_published(spark, self.path, batch_id):
             return
-        current = published.read_latest(spark, self.path, COUNT_SCHEMA)
-        merged = upsert(current, changes.select("word", "count"), ["word"]) \
-            .filter(F.col("count") != 0)
-        published.publish(spark, self.path, batch_id, merged)
+        current = published.read_latest(spark, self.path, "total bigint")
+        change = word_deltas(touched).select(F.col("delta").alias("total"))
+        total = current.unionByName(change).agg(
+            F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"))
+        published.publish(spark, self.path, batch_id, total)
+
+
+def _run(spark: SparkSession, folder: str, publisher, checkpoint: str,
+         max_files_per_trigger: int | None) -> None:
+    stream = read_stream(spark, folder, "sentence_stream", max_files_per_trigger)
+    query = (message_deliveries(stream).writeStream.outputMode("update")
+             .foreachBatch(publisher)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def run_word_counts(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
@@ -108,12 +115,7 @@ def run_word_counts(spark: SparkSession, folder: str, table_path: str, checkpoin
     """Count the sentence stream in ``folder`` into the table at ``table_path``,
     processing everything available and then stopping. Run again with the same
     checkpoint to continue where it stopped."""
-    stream = read_stream(spark, folder, "sentence_stream", max_files_per_trigger)
-    query = (streaming_word_counts(stream).writeStream.outputMode("update")
-             .foreachBatch(CountPublisher(table_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(spark, folder, CountPublisher(table_path), checkpoint, max_files_per_trigger)
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -121,25 +123,10 @@ def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return published.read_latest(spark, table_path, COUNT_SCHEMA)
 
 
-class TotalPublisher:
-    """``foreachBatch`` function publishing the one running total."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, total: DataFrame, batch_id: int) -> None:
-        published.publish(total.sparkSession, self.path, batch_id, total.select("total"))
-
-
 def run_kept_total(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Keep the total of kept tokens of the sentence stream in checkpointed state."""
-    stream = read_stream(spark, folder, "sentence_stream", max_files_per_trigger)
-    query = (streaming_kept_total(stream).writeStream.outputMode("complete")
-             .foreachBatch(TotalPublisher(table_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Keep the total of kept tokens of the sentence stream, exactly once."""
+    _run(spark, folder, TotalPublisher(table_path), checkpoint, max_files_per_trigger)
 
 
 def read_total(spark: SparkSession, table_path: str) -> DataFrame:
