@@ -1,8 +1,12 @@
 """Approximate aggregates with bounded memory.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-  task ships one fixed-size register array per group instead of its distinct
-  values.
+* Distinct counts use a HyperLogLog sketch built from DataFrame operations:
+  each row sets register ``idx`` (the top ``p`` bits of a 64-bit hash) to the
+  rank of the remaining bits, ``max(rank)`` per (group, register) is combined
+  map-side, so a shuffle carries at most ``2**p`` rows per group and task, and
+  each group's estimate comes from its histogram of register values with
+  Ertl's improved raw estimator (no bias tables, accurate over the whole
+  range). At ``p = 16`` the standard error is 0.4%.
 * Frequency estimates use a count-min sketch built as a grouped count over
   (hash row, bucket) -- at most ``depth * width`` counters however large the
   input, combined map-side. A key's estimate is the minimum of its counters:
@@ -13,22 +17,92 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def hll_precision_rsd(relative_error: float) -> float:
-    """The relative standard deviation to ask HyperLogLog++ for, so that
-    ``relative_error`` is four standard deviations."""
-    return relative_error / 4
+from rivulet.session import ship_code
+
+
+def hll_precision(relative_error: float) -> int:
+    """Register bits ``p`` such that ``relative_error`` is at least five standard
+    errors (1.04 / sqrt(2**p)) of the estimate."""
+    return max(4, min(18, math.ceil(2 * math.log2(5 * 1.04 / relative_error))))
+
+
+def hll_registers(df: DataFrame, keys: Sequence[str], value: str, p: int) -> DataFrame:
+    """(keys..., idx, rank): the HyperLogLog registers of each group's non-null values."""
+    q = 64 - p
+    h = F.xxhash64(F.col(value))
+    low = h.bitwiseAND(F.lit((1 << q) - 1))
+    bit_length = F.length(F.bin(low))
+    rank = F.when(low == 0, F.lit(q + 1)).otherwise(F.lit(q + 1) - bit_length)
+    cells = df.filter(F.col(value).isNotNull()).select(
+        *keys, F.shiftrightunsigned(h, q).cast("int").alias("idx"), rank.cast("int").alias("rank"))
+    return cells.groupBy(*keys, "idx").agg(F.max("rank").alias("rank"))
+
+
+def _sigma(x: float) -> float:
+    if x == 1.0:
+        return math.inf
+    y, z = 1.0, x
+    while True:
+        x *= x
+        previous = z
+        z += x * y
+        y += y
+        if z == previous:
+            return z
+
+
+def _tau(x: float) -> float:
+    if x == 0.0 or x == 1.0:
+        return 0.0
+    y, z = 1.0, 1.0 - x
+    while True:
+        x = math.sqrt(x)
+        previous = z
+        y *= 0.5
+        z -= (1.0 - x) ** 2 * y
+        if z == previous:
+            return z / 3.0
+
+
+def ertl_estimate(histogram: dict[int, int], p: int) -> float:
+    """Cardinality from the counts of register values (0 for empty registers)."""
+    m = 1 << p
+    q = 64 - p
+    counts = np.zeros(q + 2)
+    for value, n in histogram.items():
+        counts[value] = n
+    counts[0] = m - counts[1:].sum()
+    z = m * _tau(1.0 - counts[q + 1] / m)
+    for k in range(q, 0, -1):
+        z = 0.5 * (z + counts[k])
+    z += m * _sigma(counts[0] / m)
+    return m * m / (2 * math.log(2)) / z
 
 
 def approx_distinct(df: DataFrame, keys: list, value: str, relative_error: float,
                     out: str) -> DataFrame:
-    """Per group of ``keys``: an estimate of the distinct non-null ``value``s."""
-    rsd = hll_precision_rsd(relative_error)
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(out))
+    """Per group of ``keys``: an estimate of the distinct non-null ``value``s,
+    within ``relative_error`` at five standard errors."""
+    ship_code(df.sparkSession)
+    p = hll_precision(relative_error)
+    registers = hll_registers(df, keys, value, p)
+    histogram = registers.groupBy(*keys, "rank").agg(F.count(F.lit(1)).alias("n"))
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                           for f in df.select(*keys).schema)
+
+    def estimate(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        value_counts = dict(zip(rows["rank"].astype(int), rows["n"].astype(int)))
+        n = int(round(ertl_estimate(value_counts, p)))
+        return pd.DataFrame([[*group, n]], columns=[*keys, out])
+
+    return histogram.groupBy(*keys).applyInPandas(estimate, f"{key_schema}, {out} bigint")
 
 
 def sketch_shape(epsilon: float, depth: int = 8, slack: float = 8.0) -> tuple[int, int]:

@@ -147,9 +147,9 @@ def reduce_in_order(df: DataFrame, key: str, order: str, reducer: OrderedReducer
     Rows are range-partitioned and sorted on ``order``, so each task sees a
     contiguous run of the order and folds it per key (flushing at
     ``key_limit`` keys). Every partial state covers a contiguous run, and the
-    partial states of a key -- a few per task -- are merged in the order of
-    their first row, which is exact for any reducer whose ``merge`` matches
-    ``step``.
+    partial states of a key -- a few per task -- are shuffled by key, sorted
+    by their first row and merged in that order in one pass per partition,
+    which is exact for any reducer whose ``merge`` matches ``step``.
     """
     ship_code(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
@@ -180,15 +180,29 @@ def reduce_in_order(df: DataFrame, key: str, order: str, reducer: OrderedReducer
         if states:
             yield flush()
 
-    def final(k: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("_first", kind="stable")
-        state = None
-        for row in parts.to_dict("records"):
-            part = {n: row[n] for n in state_names}
-            state = part if state is None else reducer.merge(state, part)
-        return pd.DataFrame([{key: k[0], **state}], columns=[key, *state_names])
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # rows arrive clustered by key and sorted by first position; a key may
+        # continue into the next Arrow batch, so the open state carries over
+        current, state, out = None, None, []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                part = {n: row[n] for n in state_names}
+                if row[key] != current:
+                    if current is not None:
+                        out.append({key: current, **state})
+                    current, state = row[key], part
+                else:
+                    state = reducer.merge(state, part)
+            if len(out) >= key_limit:
+                yield pd.DataFrame(out, columns=[key, *state_names])
+                out = []
+        if current is not None:
+            out.append({key: current, **state})
+        if out:
+            yield pd.DataFrame(out, columns=[key, *state_names])
 
     n = df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, order).sortWithinPartitions(order)
     partials = ordered.mapInPandas(partial, partial_schema)
-    return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {reducer.state_schema}")
+    clustered = partials.repartition(key).sortWithinPartitions(key, "_first")
+    return clustered.mapInPandas(final, f"{key} {key_type}, {reducer.state_schema}")

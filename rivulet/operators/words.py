@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import BLOCKED_WORDS, is_blocked, tokenize
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a single large Parquet row group is read by one task;
+    exploding its text there leaves the rest of the cluster idle. At scale the
+    scan already has many partitions and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def split_words(df: DataFrame, text: str, keep: Sequence[str] = (),
                 pos: str | None = "pos", word: str = "word") -> DataFrame:
     """One row per token of ``text``: the ``keep`` columns, its 0-based position and the token.
