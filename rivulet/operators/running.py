@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    # the not-null filters the join below would infer, stated once on the shared
+    # input so both uses of it plan identically and Spark reuses its shuffle
+    cond = F.col("_bucket").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.withColumn("_bucket", bucket).filter(cond)
+
+
 def order_bucket(order_value: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     """A bucket id that rises with an integer order value."""
     c = F.col(order_value) if isinstance(order_value, str) else order_value
@@ -40,15 +49,17 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     shuffled once.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    b = _bucketed(df, keys, bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    ranked = b.withColumn("_rank", F.row_number().over(within))
+    # per-bucket totals come from the ranked rows, so the input is computed
+    # once and its shuffle is reused by both sides of the join below
+    per_bucket = ranked.groupBy(*keys, "_bucket").agg(F.max("_rank").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket") \
                     .rowsBetween(Window.unboundedPreceding, -1)
     renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
     offsets = per_bucket.select(*renamed, F.col("_bucket").alias("_obucket"),
                                 F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    ranked = b.withColumn("_rank", F.row_number().over(within))
     cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)] + \
            [F.col("_bucket") == F.col("_obucket")]
     joined = ranked.join(offsets, cond, "inner")
@@ -66,16 +77,16 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     bucket is a window over (keys, bucket) only.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_n"))
+    b = _bucketed(df, keys, bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = b.withColumn("_within", F.sum(value).over(within))
+    per_bucket = ranked.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket") \
                     .rowsBetween(Window.unboundedPreceding, -1)
     renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
     offsets = per_bucket.select(*renamed, F.col("_bucket").alias("_obucket"),
                                 F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = b.withColumn("_within", F.sum(value).over(within))
     cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)] + \
            [F.col("_bucket") == F.col("_obucket")]
     joined = ranked.join(offsets, cond, "inner")
@@ -91,16 +102,16 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     spread over one task per bucket.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_m"))
+    b = _bucketed(df, keys, bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    ranked = b.withColumn("_within", F.max(value).over(within))
+    per_bucket = ranked.groupBy(*keys, "_bucket").agg(F.max(value).alias("_m"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket") \
                     .rowsBetween(Window.unboundedPreceding, -1)
     renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
     offsets = per_bucket.select(*renamed, F.col("_bucket").alias("_obucket"),
                                 F.max("_m").over(earlier).alias("_before"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order) \
-                   .rowsBetween(Window.unboundedPreceding, -1)
-    ranked = b.withColumn("_within", F.max(value).over(within))
     cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)] + \
            [F.col("_bucket") == F.col("_obucket")]
     joined = ranked.join(offsets, cond, "inner")

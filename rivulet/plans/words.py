@@ -23,15 +23,19 @@ from rivulet.sources.sinks import write_table, write_text_report
 from rivulet.sources.tables import read_table
 
 
-def first_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per message of the sentence stream: its first delivery."""
-    return first_delivery(read_table(spark, folder, "sentence_stream"), "msg_id",
-                          ["emitted_at", "sentence"])
+def first_sentences(spark: SparkSession, folder: str,
+                    extra: tuple[str, ...] = ("batch_id", "source_task")) -> DataFrame:
+    """One row per message of the sentence stream: its first delivery
+    (msg_id, emitted_at, sentence and the ``extra`` columns). Jobs that need only
+    the sentence pass no extras, so the scan reads three columns."""
+    table = read_table(spark, folder, "sentence_stream").select(
+        "msg_id", "emitted_at", "sentence", *extra)
+    return first_delivery(table, "msg_id", ["emitted_at", "sentence"])
 
 
 def split_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every message with its 0-based position: (msg_id, pos, word)."""
-    return split_tokens(first_sentences(spark, folder), "sentence", keep=["msg_id"])
+    return split_tokens(first_sentences(spark, folder, ()), "sentence", keep=["msg_id"])
 
 
 SPLIT_WORDS_SQL = f"""WITH {FIRST_SENTENCES}
@@ -50,7 +54,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     This is the batch form; ``rivulet.streaming.word_counts`` keeps the same
     table in checkpointed streaming state.
     """
-    return kept_word_counts(first_sentences(spark, folder))
+    return kept_word_counts(first_sentences(spark, folder, ()))
 
 
 WORD_COUNT_SQL = f"""WITH {FIRST_SENTENCES},
@@ -61,7 +65,7 @@ WHERE word NOT IN {BLOCKED_SQL} GROUP BY word"""
 
 def running_count(spark: SparkSession, folder: str, bucket_width: int = 1 << 14) -> DataFrame:
     """Per token, how often its word has occurred so far in (msg_id, pos) order."""
-    tokens = split_tokens(first_sentences(spark, folder), "sentence", keep=["msg_id"])
+    tokens = split_tokens(first_sentences(spark, folder, ()), "sentence", keep=["msg_id"])
     return add_running_count(tokens, ["word"], ["msg_id", "pos"],
                              order_bucket("msg_id", bucket_width))
 
@@ -99,7 +103,7 @@ FROM tokens GROUP BY word"""
 def replay_safe_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The running-totals report counting each message once, however often it
     was delivered or replayed."""
-    return _totals_report(spark, first_sentences(spark, folder), "replay_safe_running_totals")
+    return _totals_report(spark, first_sentences(spark, folder, ()), "replay_safe_running_totals")
 
 
 REPLAY_SAFE_RUNNING_TOTALS_SQL = f"""WITH {FIRST_SENTENCES},
@@ -120,7 +124,8 @@ SELECT count(*)::BIGINT AS total FROM tokens WHERE word NOT IN {BLOCKED_SQL}"""
 
 def batch_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of each batch on its own, each message counted once in its batch."""
-    tokens = split_tokens(first_sentences(spark, folder), "sentence", keep=["batch_id"], pos=None)
+    tokens = split_tokens(first_sentences(spark, folder, ("batch_id",)), "sentence",
+                          keep=["batch_id"], pos=None)
     return tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -149,7 +154,7 @@ FROM first_sentences GROUP BY batch_id, source_task"""
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept words per ten-minute window sliding every five minutes, each message
     at the time of its first delivery; late messages count in their windows."""
-    tokens = kept_words(first_sentences(spark, folder), "sentence", keep=["emitted_at"])
+    tokens = kept_words(first_sentences(spark, folder, ()), "sentence", keep=["emitted_at"])
     return window_counts(tokens, "emitted_at", ["word"], "10 minutes", "5 minutes")
 
 
