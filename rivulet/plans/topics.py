@@ -18,6 +18,7 @@ from rivulet.session import run_folder
 from rivulet.sources import topic_log as tl
 from rivulet.sources.sinks import write_table, write_text_report
 from rivulet.sources.tables import read_table
+from rivulet.streaming import topic_windows
 
 MESSAGES_TOPIC = "msg.events"
 COUNTS_TOPIC = "word.counts"
@@ -156,7 +157,7 @@ FROM latest l LEFT JOIN ends e USING (topic, kafka_partition)"""
 LATENESS_SECONDS = 600
 
 
-def windowed_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def windowed_topic_counts_table(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic in one-minute windows of record_ts; records more than ten
     minutes behind the latest earlier record of their partition are late, left
     out of the counts and written to their own output."""
@@ -173,6 +174,16 @@ def windowed_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("w.end").alias("window_end"), "records", "null_keys"))
 
 
+def windowed_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per topic in one-minute windows of record_ts, kept by a stream:
+    late records (more than ten minutes behind their partition) go to their own
+    output, and window state is kept only within the ten-minute limit."""
+    out = run_folder(spark, "windowed_topic_counts")
+    topic_windows.run_windowed_topic_counts(spark, folder, f"{out}/windows", f"{out}/checkpoint",
+                                            LATENESS_SECONDS)
+    return topic_windows.read_windows(spark, f"{out}/windows")
+
+
 WINDOWED_TOPIC_COUNTS_SQL = """WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM topic_records),
 m AS (SELECT *, max(record_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d),

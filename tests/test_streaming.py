@@ -87,3 +87,43 @@ def test_user_batches_append_once(spark, odd, tmp_path):
     user_batches.UserBatchAppender(departments, whole, str(tmp_path / "rj2"))(users_rows, 0)
     expected = user_batches.read_user_table(spark, whole)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_windowed_topic_counts_across_batches(spark, odd, tmp_path):
+    from rivulet.plans import topics
+    from rivulet.streaming import topic_windows
+    import pyarrow.compute as pc
+    table = pq.read_table(os.path.join(odd, "topic_records.parquet"))
+    order = pc.sort_indices(table, sort_keys=[("topic", "ascending"), ("kafka_partition", "ascending"),
+                                              ("kafka_offset", "ascending")])
+    table = table.take(order)
+    data = str(tmp_path / "data")
+    os.makedirs(os.path.join(data, "topic_records"))
+    # interleave partitions: part i holds the i-th third of every partition's offsets
+    step = -(-table.num_rows // 3)
+    keys = table.select(["topic", "kafka_partition"]).to_pylist()
+    position, seen = [], {}
+    for k in keys:
+        key = (k["topic"], k["kafka_partition"])
+        position.append(seen.get(key, 0))
+        seen[key] = seen.get(key, 0) + 1
+    sizes = {}
+    for k in keys:
+        key = (k["topic"], k["kafka_partition"])
+        sizes[key] = sizes.get(key, 0) + 1
+    part_of = [min(2, 3 * p // sizes[(k["topic"], k["kafka_partition"])]) for p, k in zip(position, keys)]
+    import pyarrow as pa
+    parts = pa.array(part_of)
+    for i in range(3):
+        pq.write_table(table.filter(pc.equal(parts, i)),
+                       os.path.join(data, "topic_records", f"part-{i}.parquet"))
+    # a re-read of part 0's first rows arriving with the last part
+    pq.write_table(table.filter(pc.equal(parts, 0)).slice(0, 50),
+                   os.path.join(data, "topic_records", "part-3.parquet"))
+    out = str(tmp_path / "windows")
+    topic_windows.run_windowed_topic_counts(spark, data, out, str(tmp_path / "ckpt"),
+                                            max_files_per_trigger=1)
+    pq.write_table(table, str(tmp_path / "topic_records.parquet"))
+    assert_same_rows(topic_windows.read_windows(spark, out), str(tmp_path),
+                     topics.WINDOWED_TOPIC_COUNTS_SQL)
+    assert step > 0
