@@ -18,7 +18,7 @@ from rivulet.session import run_folder
 from rivulet.sources import topic_log as tl
 from rivulet.sources.sinks import write_table, write_text_report
 from rivulet.sources.tables import read_table
-from rivulet.streaming import topic_windows
+from rivulet.streaming import joins, topic_windows
 
 MESSAGES_TOPIC = "msg.events"
 COUNTS_TOPIC = "word.counts"
@@ -292,3 +292,15 @@ r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM topic_records
 SELECT w.seq, r.kafka_partition, r.kafka_offset, w.word, w.emitted_at, r.record_ts
 FROM w JOIN r ON w.word = r.record_key
 WHERE abs(epoch_us(w.emitted_at) - epoch_us(r.record_ts)) <= 10000000"""
+
+
+def stream_interval_join_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The word / word.counts interval join run as a stream-stream join with
+    four-hour watermarks, so join state is dropped once both streams pass it."""
+    out = run_folder(spark, "stream_interval_join_live")
+    joins.run_word_record_join(spark, folder, f"{out}/pairs", f"{out}/checkpoint", JOIN_SECONDS)
+    return spark.read.schema("seq bigint, kafka_partition int, kafka_offset bigint, word string, "
+                             "emitted_at timestamp, record_ts timestamp").parquet(f"{out}/pairs")
+
+
+STREAM_INTERVAL_JOIN_LIVE_SQL = STREAM_INTERVAL_JOIN_SQL

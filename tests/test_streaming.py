@@ -127,3 +127,18 @@ def test_windowed_topic_counts_across_batches(spark, odd, tmp_path):
     assert_same_rows(topic_windows.read_windows(spark, out), str(tmp_path),
                      topics.WINDOWED_TOPIC_COUNTS_SQL)
     assert step > 0
+
+
+def test_allowlist_filter_works_on_a_stream(spark, odd, tmp_path):
+    from rivulet.operators.lookups import keep_members
+    from rivulet.plans import keyvalue
+    from rivulet.sources.tables import read_stream
+    members = keyvalue.kv.set_members(keyvalue._store(spark, odd), "whitelist")
+    stream = keep_members(read_stream(spark, odd, "word_stream"), "word", members)
+    out = str(tmp_path / "out")
+    query = (stream.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.read.schema(stream.schema).parquet(out)
+    expected = keyvalue.allowlist_filter(spark, odd)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
