@@ -32,6 +32,12 @@ def route_outputs(routed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def to_key_value(df: DataFrame, key_field: str, value_field: str) -> DataFrame:
+    """The outgoing message of each row: (record_key, record_value) as text."""
+    return df.select(F.col(key_field).cast("string").alias("record_key"),
+                     F.col(value_field).cast("string").alias("record_value"))
+
+
 def select_topic(df: DataFrame, field: str, default: str, prefix: str = "") -> Column:
     """The outgoing topic: ``prefix`` + the row's ``field``, or ``default`` when the
     field is null or missing from the input."""

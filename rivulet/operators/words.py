@@ -52,6 +52,17 @@ def word_count(df: DataFrame, word: str = "word", count: str = "count") -> DataF
               .groupBy(word).agg(F.count(F.lit(1)).alias(count)))
 
 
+def drop_nulls(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Drop rows where any of ``fields`` is null."""
+    return df.dropna(subset=list(fields))
+
+
+def keyed_sum(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
+    """(key, total): the 64-bit sum of ``value`` per key, for example of the
+    running counts a per-row counter emitted."""
+    return df.groupBy(key).agg(F.sum(value).cast("bigint").alias(out))
+
+
 def running_total_of_counts(counts: DataFrame, count: str = "count",
                             total: str = "running_total") -> DataFrame:
     """Add ``1 + 2 + ... + count``, the sum of the running counts a per-row

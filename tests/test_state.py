@@ -79,3 +79,15 @@ def test_streamed_batches_apply_once(spark, odd, tmp_path):
     applier(first, 1)            # the same transaction batches in a new micro-batch: skipped
     applier(second, 2)
     assert as_dict(read_state(spark, path)) == expected
+
+
+def test_update_state_with_any_updater(spark):
+    from pyspark.sql import functions as F
+    from rivulet.operators.keyed_state import update_state
+    state = spark.createDataFrame([("a", None, 7), ("b", "x", 2)], "key_a string, key_b string, value long")
+    changes = spark.createDataFrame([("a", None, 3), ("c", None, 5)], "key_a string, key_b string, change long")
+    # keep the larger of old and new; an absent key takes the change
+    got = update_state(state, changes, KEYS, lambda old, new: F.greatest(F.coalesce(old, new), new))
+    assert as_dict(got) == {("a", None): 7, ("b", "x"): 2, ("c", None): 5}
+    added = update_state(state, changes, KEYS, lambda old, new: F.coalesce(old, F.lit(0)) + new)
+    assert as_dict(added) == {("a", None): 10, ("b", "x"): 2, ("c", None): 5}

@@ -96,3 +96,13 @@ def test_retry_attempts(spark):
     got = {r.kafka_offset: (r["count"], r.attempts, r.status) for r in
            retry_parse(df, parse_count, "record_value", "count", 3).collect()}
     assert got == {0: (7, 1, "done"), 1: (None, 3, "dead_letter"), 2: (None, 3, "dead_letter")}
+
+
+def test_to_key_value_and_topic_choice(spark):
+    from rivulet.operators.topics import select_topic, to_key_value
+    df = spark.createDataFrame([(1, "words", "x"), (2, None, "y")], "id long, fn string, v string")
+    assert [tuple(r) for r in to_key_value(df, "id", "v").collect()] == [("1", "x"), ("2", "y")]
+    topics_ = [r.t for r in df.select(select_topic(df, "fn", "drpc.default", "drpc.").alias("t")).collect()]
+    assert topics_ == ["drpc.words", "drpc.default"]
+    missing = [r.t for r in df.select(select_topic(df, "absent", "drpc.default", "drpc.").alias("t")).collect()]
+    assert missing == ["drpc.default", "drpc.default"]

@@ -81,3 +81,10 @@ def test_bucketed_running_sum(spark):
     for seq, key, v in rows:
         acc[key] += v
         assert got[seq] == acc[key]
+
+
+def test_keyed_sum_of_running_counts_and_drop_nulls(spark):
+    from rivulet.operators.words import drop_nulls, keyed_sum
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 5)], "word string, count long")
+    kept = drop_nulls(df, ["word"])
+    assert {r.word: r.total for r in keyed_sum(kept, "word", "count").collect()} == {"a": 3, "b": 1}
