@@ -28,8 +28,9 @@ def first_sentences(spark: SparkSession, folder: str,
     """One row per message of the sentence stream: its first delivery
     (msg_id, emitted_at, sentence and the ``extra`` columns). Jobs that need only
     the sentence pass no extras, so the scan reads three columns."""
-    table = read_table(spark, folder, "sentence_stream").select(
-        "msg_id", "emitted_at", "sentence", *extra)
+    table = read_table(spark, folder, "sentence_stream")
+    wanted = {"msg_id", "emitted_at", "sentence", *extra}
+    table = table.select(*[c for c in table.columns if c in wanted])
     return first_delivery(table, "msg_id", ["emitted_at", "sentence"])
 
 

@@ -10,28 +10,52 @@ from rivulet.plans import keyvalue, requests, state, topics, word_stream, words
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDTF", "AggregateInPandas")
 
+# table jobs that run without Python (user functions and the HyperLogLog
+# estimate over per-group histograms are the only Python steps)
+TABLE_JOBS = [
+    words.split_words, words.word_count, words.running_count, words.batch_aggregate,
+    words.partition_aggregate, words.sliding_window_counts, requests.corpus_request_sums,
+    requests.word_query_service_batch, requests.request_sum_as_of, requests.exclaim_requests,
+    requests.answer_all_requests, keyvalue.allowlist_filter, keyvalue.kv_hash_lookup,
+    keyvalue.kv_collection_lookup, keyvalue.kv_membership_filter, keyvalue.sample_rows,
+    state.state_upsert, state.state_update, state.state_delete, state.state_scan_batch,
+    state.state_lookup, state.batch_min_max, topics.topic_pattern_source, topics.select_topic,
+    topics.topic_log_validation, topics.consumer_lag, topics.windowed_topic_counts_table,
+    topics.merge_streams, topics.stream_interval_join, word_stream.dedupe_by_key,
+    word_stream.tumbling_window_counts, word_stream.approx_word_counts,
+]
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [words.split_words, words.running_count, words.batch_aggregate,
-                                 requests.request_sum_as_of, state.state_scan_batch,
-                                 topics.topic_log_validation, topics.stream_interval_join,
-                                 keyvalue.kv_collection_lookup, word_stream.approx_word_counts])
+@pytest.mark.parametrize("job", TABLE_JOBS, ids=[j.__name__ for j in TABLE_JOBS])
 def test_table_jobs_have_no_python_and_no_single_partition(spark, sf01, job):
     plan = plan_of(job(spark, sf01))
     assert not any(node in plan for node in PYTHON_NODES), plan
     assert "SinglePartition" not in plan, plan
 
 
+def test_dense_sequence_gathers_only_partition_sizes(spark, sf01):
+    # the one unpartitioned window runs over one row per partition
+    plan = plan_of(requests.batch_replay(spark, sf01))
+    gathered = [line for line in plan.split("\n") if "SinglePartition" in line]
+    assert len(gathered) <= 1
+
+
 def test_topic_filter_is_pushed_to_the_scan(spark, sf01):
     plan = plan_of(topics.topic_pattern_source(spark, sf01).filter("topic = 'msg.events'"))
     assert "PushedFilters" in plan and "msg.events" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):
-    df = keyvalue.kv_membership_filter(spark, sf01)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(keyvalue.kv_membership_filter(spark, sf01))
     scans = [line for line in plan.split("\n") if "word_stream" in line and "ReadSchema" in line]
     assert scans and all("source_task" not in s and "emitted_at" not in s for s in scans), scans
+
+
+def test_sentence_jobs_read_three_columns(spark, sf01):
+    plan = plan_of(words.word_count(spark, sf01))
+    scans = [line for line in plan.split("\n") if "sentence_stream" in line and "ReadSchema" in line]
+    assert scans and all("batch_id" not in s and "source_task" not in s for s in scans), scans
