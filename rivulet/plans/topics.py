@@ -18,7 +18,7 @@ from rivulet.session import run_folder
 from rivulet.sources import topic_log as tl
 from rivulet.sources.sinks import write_table, write_text_report
 from rivulet.sources.tables import read_table
-from rivulet.streaming import joins, topic_windows
+from rivulet.streaming import consumer, joins, topic_windows
 
 MESSAGES_TOPIC = "msg.events"
 COUNTS_TOPIC = "word.counts"
@@ -30,33 +30,36 @@ def _distinct(spark, folder, topics):
     return tl.distinct_records(tl.subscribe(tl.read_log(spark, folder), topics))
 
 
+RECORD_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, record_key string, "
+                 "record_value string")
+
+
 def consume_topic_report(spark: SparkSession, folder: str, group_id: str = "report-consumer") -> DataFrame:
-    """Read msg.events from the earliest offset, each record once, write one text
-    line per record and commit the next offsets for the group."""
-    records = _distinct(spark, folder, [MESSAGES_TOPIC]).select(*tl.RECORD_COLUMNS)
+    """Consume msg.events from the earliest offset as a stream, each record once,
+    writing one text line per record and committing the group's next offsets."""
     out = run_folder(spark, "consume_topic_report")
-    table = write_table(records, f"{out}/records")
-    write_text_report(table, F.to_json(F.struct(*tl.RECORD_COLUMNS)), f"{out}/report")
-    write_table(tl.next_offsets(table, group_id), f"{out}/commits")
-    return table
+    consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
+                          topics=[MESSAGES_TOPIC], report=True)
+    return consumer.read_consumed(spark, f"{out}/group", RECORD_SCHEMA)
 
 
 CONSUME_TOPIC_REPORT_SQL = """SELECT DISTINCT topic, kafka_partition, kafka_offset, record_key, record_value
 FROM topic_records WHERE topic = 'msg.events'"""
 
 
-def consume_route_topics(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP) -> DataFrame:
-    """Subscribe to word.counts and msg.events; word.counts records take the route
-    with offsets, the rest the default route. Each route is written to its own
-    output with its own columns, and the consumed offsets are committed."""
-    records = _distinct(spark, folder, [COUNTS_TOPIC, MESSAGES_TOPIC])
-    routed = route_by_topic(records, COUNTS_TOPIC).select("route", *tl.RECORD_COLUMNS)
+def consume_route_topics(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP,
+                         trigger_seconds: int | None = None) -> DataFrame:
+    """Subscribe to word.counts and msg.events as a stream; word.counts records take
+    the route with offsets, the rest the default route. Each route is written to
+    its own output with its own columns and the group commits its offsets per
+    micro-batch (every ten seconds with ``trigger_seconds=10``)."""
     out = run_folder(spark, "consume_route_topics")
-    table = write_table(routed, f"{out}/routed")
-    for route, rows in route_outputs(table).items():
-        rows.write.mode("overwrite").parquet(f"{out}/{route}")
-    write_table(tl.next_offsets(table, group_id), f"{out}/commits")
-    return table
+    consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
+                          topics=[COUNTS_TOPIC, MESSAGES_TOPIC], trigger_seconds=trigger_seconds,
+                          route_of=lambda records: route_by_topic(records, COUNTS_TOPIC)
+                          .select("route", *tl.RECORD_COLUMNS),
+                          router=route_outputs)
+    return consumer.read_consumed(spark, f"{out}/group", "route string, " + RECORD_SCHEMA)
 
 
 CONSUME_ROUTE_TOPICS_SQL = """SELECT DISTINCT CASE WHEN topic = 'word.counts' THEN 'STREAM_2' ELSE 'STREAM_1' END AS route,
@@ -66,17 +69,15 @@ FROM topic_records WHERE topic IN ('word.counts', 'msg.events')"""
 
 def topic_resume_offsets(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP) -> DataFrame:
     """Restart the group on msg.events and word.counts from its committed offsets,
-    or from the earliest offset where no usable commit exists; then commit the
-    next offset per partition read."""
+    or from the earliest offset where no usable commit exists, consuming as a
+    stream that commits the next offset per partition read."""
     log = tl.subscribe(tl.read_log(spark, folder), [MESSAGES_TOPIC, COUNTS_TOPIC])
     commits = read_table(spark, folder, "offset_commits").filter(F.col("group_id") == group_id)
     starts = resume_starts(log, tl.latest_commits(commits))
-    records = tl.distinct_records(log).join(starts, ["topic", "kafka_partition"]) \
-        .filter(F.col("kafka_offset") >= F.col("start_offset")).select(*tl.RECORD_COLUMNS)
     out = run_folder(spark, "topic_resume_offsets")
-    table = write_table(records, f"{out}/records")
-    write_table(tl.next_offsets(table, group_id), f"{out}/commits")
-    return table
+    consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
+                          topics=[MESSAGES_TOPIC, COUNTS_TOPIC], starts=starts)
+    return consumer.read_consumed(spark, f"{out}/group", RECORD_SCHEMA)
 
 
 TOPIC_RESUME_OFFSETS_SQL = """WITH log AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, record_key, record_value

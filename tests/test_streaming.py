@@ -142,3 +142,33 @@ def test_allowlist_filter_works_on_a_stream(spark, odd, tmp_path):
     got = spark.read.schema(stream.schema).parquet(out)
     expected = keyvalue.allowlist_filter(spark, odd)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_consumer_reads_each_record_once_and_commits(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from rivulet.operators.topics import route_by_topic, route_outputs
+    from rivulet.streaming import consumer
+    table = pq.read_table(os.path.join(odd, "topic_records.parquet"))
+    data = str(tmp_path / "data")
+    os.makedirs(os.path.join(data, "topic_records"))
+    third = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third),
+                       os.path.join(data, "topic_records", f"part-{i}.parquet"))
+    # the first part read again after a restart
+    pq.write_table(table.slice(0, third), os.path.join(data, "topic_records", "part-3.parquet"))
+    out = str(tmp_path / "group")
+    topics_ = ["word.counts", "msg.events"]
+    consumer.run_consumer(spark, data, out, str(tmp_path / "ckpt"), "g", topics=topics_,
+                          route_of=lambda r: route_by_topic(r, "word.counts"), router=route_outputs)
+    got = consumer.read_consumed(spark, out, "route string, topic string, kafka_partition int, "
+                                 "kafka_offset bigint, record_key string, record_value string")
+    log = spark.read.parquet(os.path.join(odd, "topic_records.parquet")).filter(F.col("topic").isin(topics_))
+    distinct = log.select("topic", "kafka_partition", "kafka_offset").distinct()
+    assert got.count() == distinct.count()
+    assert got.select("topic", "kafka_partition", "kafka_offset").distinct().count() == got.count()
+    commits = consumer.read_commits(spark, out)
+    ends = log.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end"))
+    assert commits.join(ends, ["topic", "kafka_partition"]) \
+                  .filter(F.col("end") != F.col("committed_offset")).count() == 0
+    assert commits.count() == ends.count()
