@@ -23,13 +23,20 @@ def interval_join_stream(left: DataFrame, right: DataFrame, left_key: str, right
     """Inner join on key equality and ``|left_time - right_time| <= seconds``.
 
     ``lateness`` sets both watermarks; pass None when the inputs already carry them.
+    As in the table join, both sides carry a time bucket of ``seconds`` and each
+    left row meets the right rows of its own and the neighbouring buckets, so
+    the join state of a hot key is looked up per bucket, not scanned whole.
     """
     l = left.withWatermark(left_time, lateness) if lateness else left
     r = right.withWatermark(right_time, lateness) if lateness else right
+    micros = int(seconds) * 1_000_000
+    lb = F.floor(F.unix_micros(left_time) / F.lit(micros)).cast("bigint")
+    l = l.withColumn("_b", F.explode(F.array(lb - 1, lb, lb + 1)))
+    r = r.withColumn("_rb", F.floor(F.unix_micros(right_time) / F.lit(micros)).cast("bigint"))
     bound = F.expr(f"INTERVAL {int(seconds)} SECONDS")
-    cond = (l[left_key] == r[right_key]) & \
+    cond = (l[left_key] == r[right_key]) & (l["_b"] == r["_rb"]) & \
            (r[right_time] >= l[left_time] - bound) & (r[right_time] <= l[left_time] + bound)
-    return l.join(r, cond, "inner")
+    return l.join(r, cond, "inner").drop("_b", "_rb")
 
 
 def run_word_record_join(spark: SparkSession, folder: str, output: str, checkpoint: str,
