@@ -69,7 +69,7 @@ def test_replayed_send_batch_is_not_published_twice(spark, tmp_path):
 def test_routing_fixture(spark):
     ts = dt.datetime(2026, 5, 4)
     rows = [("words", 0, i, w, c, ts) for i, (w, c) in
-            enumerate([("storm", "1"), ("trident", "2"), ("needs", "3"), ("javadoc", "4")])]
+            enumerate([("alpha", "1"), ("beta", "2"), ("gamma", "3"), ("delta", "4")])]
     rows += [("requests", 0, 0, "r", "x", ts), ("other", 0, 0, "o", "y", ts)]
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     routed = route_by_topic(tl.subscribe(log, ["words", "requests"]), "words")

@@ -41,7 +41,7 @@ def test_latest_user_wins_ties_by_dept_then_name(spark):
 def test_word_sums_fixture(spark):
     counts = spark.createDataFrame([("the", 5), ("to", 3), ("and", 2), ("be", 2), ("jumped", 1),
                                     ("man", 1)], "word string, count long")
-    reqs = spark.createDataFrame([(1, "cat the dog jumped"), (2, "the man storm"), (3, "the the"),
+    reqs = spark.createDataFrame([(1, "cat the dog jumped"), (2, "the man rain"), (3, "the the"),
                                   (4, "cat dog"), (5, "bad1"), (6, None), (7, " ")],
                                  "request_id long, args string")
     got = {r.request_id: r["sum"] for r in request_word_sums(reqs, counts).collect()}
