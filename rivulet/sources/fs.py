@@ -29,3 +29,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all data files below ``path`` (names starting with _ or . skipped)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found.append(status.getPath().toString())
+    return found
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.setTimes(hpath, millis, -1)

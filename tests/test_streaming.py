@@ -172,3 +172,28 @@ def test_consumer_reads_each_record_once_and_commits(spark, odd, tmp_path):
     assert commits.join(ends, ["topic", "kafka_partition"]) \
                   .filter(F.col("end") != F.col("committed_offset")).count() == 0
     assert commits.count() == ends.count()
+
+
+def test_replayed_table_streams_one_batch_per_trigger(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from rivulet.plans import requests
+    from rivulet.streaming.replay import read_replay, write_replay
+    batches = requests.batch_replay(spark, sf001)
+    path = str(tmp_path / "replay")
+    write_replay(batches, path)
+    seen = []
+
+    def collect(df, batch_id):
+        ids = [r.batch_id for r in df.select("batch_id").distinct().collect()]
+        seen.append((batch_id, ids, df.count()))
+
+    stream = read_replay(spark, path, "cycle int, seq bigint, batch_id bigint, request_id bigint")
+    query = (stream.writeStream.foreachBatch(collect).option("checkpointLocation", str(tmp_path / "c"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    ids = [ids[0] for _, ids, _ in seen]
+    assert all(len(i) == 1 for _, i, _ in seen)
+    assert ids == sorted(ids) == sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
+    assert all(n <= 3 for _, _, n in seen)
+    assert sum(n for _, _, n in seen) == batches.count()
+    assert batches.filter(F.col("cycle") == 1).count() == batches.filter(F.col("cycle") == 0).count()
