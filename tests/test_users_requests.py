@@ -68,3 +68,14 @@ def test_dispatch_replies(spark):
     got = {r.request_id: (r.result, r.error) for r in dispatch_requests(reqs, sums).collect()}
     assert got == {1: ("aaa!", None), 2: (None, None), 3: ("7", None),
                    4: (None, "unknown function"), 5: (None, "unknown function")}
+
+
+def test_upsert_users_twice_changes_nothing(spark, odd, tmp_path):
+    from rivulet.plans.users import upsert_users
+    from rivulet.sources.sql_tables import SqlTable
+    first = upsert_users(spark, odd)
+    table = SqlTable("users", path=str(tmp_path / "users"))
+    table.replace(first)
+    again = upsert_users(spark, odd, current=table)
+    assert first.count() == first.select("user_id").distinct().count()
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
