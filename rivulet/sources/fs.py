@@ -49,3 +49,8 @@ def files_below(spark: SparkSession, path: str) -> list[str]:
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.setTimes(hpath, millis, -1)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)

@@ -8,9 +8,16 @@
    and after the batch, using array functions only: a new message gives +1
    per token, a delivery that beats the chosen one gives -1 for the old
    tokens and +1 for the new, a redelivery gives nothing.
-3. The token deltas, blocked words removed, are summed per word and merged
-   into a published count table (``rivulet.streaming.published``), one
-   version per batch id, so a batch Spark runs again is not counted twice.
+3. The token deltas, blocked words removed, are summed per word and written
+   under the batch id; a batch id already written is skipped, so a batch
+   Spark runs again is not counted twice.
+4. A second stream sums the deltas per word in a streaming aggregate. Its
+   checkpointed state is the count table: readers load it with Spark's state
+   data source, which reads the last committed version while the stream
+   runs. Each micro-batch touches only the words it changed.
+
+The running total of kept tokens is one row and is published per batch id
+instead (``rivulet.streaming.published``).
 
 Everything runs in the JVM; no Python function is called per message.
 """
@@ -22,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokenize
 from rivulet.operators.words import drop_blocked
+from rivulet.sources import fs
 from rivulet.sources.tables import read_stream
 from rivulet.streaming import published
 
@@ -66,21 +74,18 @@ def word_deltas(touched: DataFrame) -> DataFrame:
     return drop_blocked(tokens).groupBy("word").agg(F.sum("delta").cast("bigint").alias("delta"))
 
 
-class CountPublisher:
-    """``foreachBatch`` function merging one micro-batch's deltas into the table."""
+class DeltaWriter:
+    """``foreachBatch`` function writing one micro-batch's word deltas once."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
-        if published.is_published(spark, self.path, batch_id):
+        target = f"{self.path}/batch_id={batch_id}"
+        if fs.exists(spark, f"{target}/_SUCCESS"):
             return
-        current = published.read_latest(spark, self.path, COUNT_SCHEMA)
-        deltas = word_deltas(touched)
-        merged = current.join(deltas, "word", "full").select(
-            "word", (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"))
-        published.publish(spark, self.path, batch_id, merged.filter(F.col("count") != 0))
+        word_deltas(touched).write.mode("overwrite").parquet(target)
 
 
 class TotalPublisher:
@@ -112,15 +117,30 @@ def _run(spark: SparkSession, folder: str, publisher, checkpoint: str,
 
 def run_word_counts(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
-    """Count the sentence stream in ``folder`` into the table at ``table_path``,
-    processing everything available and then stopping. Run again with the same
-    checkpoint to continue where it stopped."""
-    _run(spark, folder, CountPublisher(table_path), checkpoint, max_files_per_trigger)
+    """Count the sentence stream in ``folder`` into the count table at
+    ``table_path``, processing everything available and then stopping. Run
+    again with the same paths to continue where it stopped."""
+    deltas = f"{table_path}/deltas"
+    fs.make_dirs(spark, deltas)
+    _run(spark, folder, DeltaWriter(deltas), checkpoint, max_files_per_trigger)
+    stream = (spark.readStream.schema("word string, delta bigint")
+              .option("recursiveFileLookup", "true").parquet(deltas))
+    query = (stream.groupBy("word").agg(F.sum("delta").alias("count"))
+             .writeStream.outputMode("update").format("noop")
+             .option("checkpointLocation", f"{table_path}/state")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published count table (word, count) as of its newest version."""
-    return published.read_latest(spark, table_path, COUNT_SCHEMA)
+    """The count table (word, count): the last committed state of the count stream."""
+    if not fs.is_dir(spark, f"{table_path}/state/state"):
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    state = spark.read.format("statestore").load(f"{table_path}/state")
+    total = state.schema["value"].dataType.fieldNames()[0]
+    return (state.select(F.col("key.word").alias("word"),
+                         F.col("value").getField(total).cast("bigint").alias("count"))
+                 .filter(F.col("count") != 0))
 
 
 def run_kept_total(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
