@@ -106,3 +106,55 @@ def test_to_key_value_and_topic_choice(spark):
     assert topics_ == ["drpc.words", "drpc.default"]
     missing = [r.t for r in df.select(select_topic(df, "absent", "drpc.default", "drpc.").alias("t")).collect()]
     assert missing == ["drpc.default", "drpc.default"]
+
+
+def _interval_rows():
+    base = dt.datetime(2026, 5, 4, 0, 0, 9, 999999)  # one microsecond before a bucket edge
+    left = [(1, "hot", base), (2, "hot", base + dt.timedelta(seconds=30)), (3, "cold", base)]
+    right = [(0, 0, "hot", base + dt.timedelta(seconds=10)),                  # exactly 10 s: joins
+             (0, 1, "hot", base + dt.timedelta(seconds=10, microseconds=1)),  # just over: no
+             (0, 2, "hot", base - dt.timedelta(seconds=10)),                  # exactly -10 s: joins
+             (0, 3, "hot", base + dt.timedelta(seconds=20)),                  # 10 s before row 2: joins
+             (0, 4, "cold", base + dt.timedelta(seconds=11))]
+    expected = {(1, 0), (1, 2), (2, 3)}
+    return left, right, expected
+
+
+def test_interval_join_bounds(spark):
+    from rivulet.operators.topics import interval_join
+    left, right, expected = _interval_rows()
+    l = spark.createDataFrame(left, "seq long, word string, emitted_at timestamp")
+    r = spark.createDataFrame(right, "kafka_partition int, kafka_offset long, record_key string, record_ts timestamp")
+    got = {(x.seq, x.kafka_offset) for x in
+           interval_join(l, r, "word", "record_key", "emitted_at", "record_ts", 10).collect()}
+    assert got == expected
+
+
+def test_stream_interval_join_bounds(spark, tmp_path):
+    from rivulet.streaming.joins import interval_join_stream
+    left, right, expected = _interval_rows()
+    lpath, rpath = str(tmp_path / "l"), str(tmp_path / "r")
+    spark.createDataFrame(left, "seq long, word string, emitted_at timestamp").write.parquet(lpath)
+    spark.createDataFrame(right, "kafka_partition int, kafka_offset long, record_key string, "
+                                 "record_ts timestamp").write.parquet(rpath)
+    l = spark.readStream.schema("seq long, word string, emitted_at timestamp").parquet(lpath)
+    r = spark.readStream.schema("kafka_partition int, kafka_offset long, record_key string, "
+                                "record_ts timestamp").parquet(rpath)
+    joined = interval_join_stream(l, r, "word", "record_key", "emitted_at", "record_ts", 10, "1 hour")
+    out = str(tmp_path / "out")
+    query = (joined.select("seq", "kafka_offset").writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {(x.seq, x.kafka_offset) for x in spark.read.schema("seq long, kafka_offset long").parquet(out).collect()}
+    assert got == expected
+
+
+def test_lateness_is_strictly_beyond_the_limit(spark):
+    from rivulet.operators.topics import late_flags
+    t = dt.datetime(2026, 5, 4, 12)
+    rows = [("t", 0, 0, t), ("t", 0, 1, t - dt.timedelta(minutes=10)),
+            ("t", 0, 2, t - dt.timedelta(minutes=10, microseconds=1)), ("t", 0, 3, t + dt.timedelta(hours=1)),
+            ("t", 1, 0, t - dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, record_ts timestamp")
+    got = {(r.kafka_partition, r.kafka_offset): r.late for r in late_flags(df, 600, bucket_width=2).collect()}
+    assert got == {(0, 0): False, (0, 1): False, (0, 2): True, (0, 3): False, (1, 0): False}
