@@ -43,9 +43,16 @@ def counted_words(stream: DataFrame) -> DataFrame:
         count_rows, OUTPUT, "count bigint", "append", GroupStateTimeout.NoTimeout)
 
 
+FILES_PER_TRIGGER = 16
+
+
 def run_counter(spark: SparkSession, folder: str, output_path: str, checkpoint: str,
-                max_files_per_trigger: int | None = None) -> None:
-    """Stream ``word_stream`` from ``folder`` through the counter into Parquet files."""
+                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+    """Stream ``word_stream`` from ``folder`` through the counter into Parquet files.
+
+    At most ``max_files_per_trigger`` new files form one micro-batch, which
+    bounds the rows of one word handed to one call of the counter.
+    """
     stream = read_stream(spark, folder, "word_stream", max_files_per_trigger)
     query = (counted_words(stream).writeStream.format("parquet").outputMode("append")
              .option("path", output_path).option("checkpointLocation", checkpoint)
