@@ -1,14 +1,14 @@
 """Per-topic record counts in one-minute windows, kept as a stream.
 
-Each micro-batch of the topic log is first cut to records past each partition's
-highest consumed offset (so a record re-read after a restart counts once), then
-each record is checked against the
-greatest record time already seen in its partition plus the earlier offsets
-of the batch itself: a record more than ``lateness`` behind is late and is
-written to the late output of that batch. On-time records are counted per
-(topic, window) and added to the live windows. Windows that end before the
-slowest partition's newest record time minus the lateness can no longer change; they move to the
-final output, so the live state holds only the windows within the limit.
+Each micro-batch of the topic log is first cut to records past each
+partition's highest consumed offset, so a record re-read after a restart
+counts once. Each record is then checked against the greatest record time
+already seen in its partition and at earlier offsets of the batch itself: a
+record more than ``lateness`` behind is late and goes to the late output of
+that batch. On-time records are counted per (topic, window) and added to the
+live windows. Windows that end before the slowest partition's newest record
+time minus the lateness can no longer change; they move to the final output,
+so the live state holds only the windows within the limit.
 
 Three small tables are published per micro-batch id (partition high-water
 marks, live windows, and the finals of that batch), so a batch Spark runs
