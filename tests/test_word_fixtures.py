@@ -88,3 +88,20 @@ def test_keyed_sum_of_running_counts_and_drop_nulls(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 5)], "word string, count long")
     kept = drop_nulls(df, ["word"])
     assert {r.word: r.total for r in keyed_sum(kept, "word", "count").collect()} == {"a": 3, "b": 1}
+
+
+def test_hot_word_is_ranked_in_many_tasks(spark):
+    # one word holds a third of the rows; its running counts must come from many tasks
+    rows = [(i, "hot" if i % 3 == 0 else f"w{i % 97}") for i in range(30_000)]
+    df = spark.createDataFrame(rows, "seq long, word string")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counted = running_count(df, ["word"], ["seq"], order_bucket("seq", 500)) \
+            .withColumn("task", F.spark_partition_id())
+        hot = counted.filter(F.col("word") == "hot")
+        assert hot.select("task").distinct().count() > 4
+        top = hot.agg(F.max("count"), F.count(F.lit(1))).first()
+        assert top[0] == top[1] == 10_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
