@@ -4,9 +4,9 @@
   each row sets register ``idx`` (the top ``p`` bits of a 64-bit hash) to the
   rank of the remaining bits, ``max(rank)`` per (group, register) is combined
   map-side, so a shuffle carries at most ``2**p`` rows per group and task, and
-  each group's estimate comes from its histogram of register values with
-  Ertl's improved raw estimator (no bias tables, accurate over the whole
-  range). At ``p = 16`` the standard error is 0.4%.
+  each group's estimate comes from its register values with Ertl's improved
+  raw estimator (no bias tables, accurate over the whole range), written as
+  column expressions. At ``p = 16`` the standard error is 0.4%.
 * Frequency estimates use a count-min sketch built as a grouped count over
   (hash row, bucket) -- at most ``depth * width`` counters however large the
   input, combined map-side. A key's estimate is the minimum of its counters:
@@ -20,12 +20,9 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.session import ship_code
-
 
 def hll_precision(relative_error: float) -> int:
     """Register bits ``p`` such that ``relative_error`` is at least five standard
@@ -72,7 +69,9 @@ def _tau(x: float) -> float:
 
 
 def ertl_estimate(histogram: dict[int, int], p: int) -> float:
-    """Cardinality from the counts of register values (0 for empty registers)."""
+    """Cardinality from the counts of register values (0 for empty registers),
+    computed step by step as the estimator is defined; the column form in
+    :func:`approx_distinct` must agree with it."""
     m = 1 << p
     q = 64 - p
     counts = np.zeros(q + 2)
@@ -86,23 +85,48 @@ def ertl_estimate(histogram: dict[int, int], p: int) -> float:
     return m * m / (2 * math.log(2)) / z
 
 
+_SERIES_TERMS = 64
+
+
+def _sigma_column(x: F.Column) -> F.Column:
+    """sigma(x) = x + sum_k x^(2^k) 2^(k-1), summed over enough terms for doubles."""
+    terms = F.sequence(F.lit(1), F.lit(_SERIES_TERMS))
+    return F.aggregate(terms, x, lambda acc, k: acc + F.pow(x, F.pow(F.lit(2.0), k))
+                       * F.pow(F.lit(2.0), k - 1))
+
+
+def _tau_column(x: F.Column) -> F.Column:
+    """tau(x) = (1 - x - sum_k (1 - x^(2^-k))^2 2^-k) / 3; 0 at x = 0 and x = 1."""
+    terms = F.sequence(F.lit(1), F.lit(_SERIES_TERMS))
+    series = F.aggregate(terms, 1.0 - x, lambda acc, k: acc - F.pow(
+        1.0 - F.pow(x, F.pow(F.lit(2.0), -k)), F.lit(2.0)) * F.pow(F.lit(2.0), -k))
+    return F.when((x == 0.0) | (x == 1.0), F.lit(0.0)).otherwise(series / 3.0)
+
+
 def approx_distinct(df: DataFrame, keys: list, value: str, relative_error: float,
                     out: str) -> DataFrame:
     """Per group of ``keys``: an estimate of the distinct non-null ``value``s,
-    within ``relative_error`` at five standard errors."""
-    ship_code(df.sparkSession)
+    within ``relative_error`` at five standard errors.
+
+    Ertl's recursion unrolls to ``z = m tau(1 - C[q+1]/m) 2^-q + sum_k C[k] 2^-k
+    + m sigma(C[0]/m)``; the middle sum is a plain aggregate over registers and
+    sigma and tau are column expressions, so the estimate stays in the JVM
+    however many groups there are.
+    """
     p = hll_precision(relative_error)
+    m, q = 1 << p, 64 - p
     registers = hll_registers(df, keys, value, p)
-    histogram = registers.groupBy(*keys, "rank").agg(F.count(F.lit(1)).alias("n"))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in df.select(*keys).schema)
-
-    def estimate(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        value_counts = dict(zip(rows["rank"].astype(int), rows["n"].astype(int)))
-        n = int(round(ertl_estimate(value_counts, p)))
-        return pd.DataFrame([[*group, n]], columns=[*keys, out])
-
-    return histogram.groupBy(*keys).applyInPandas(estimate, f"{key_schema}, {out} bigint")
+    rank = F.col("rank")
+    per_group = registers.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_used"),
+        F.count_if(rank == q + 1).alias("_top"),
+        F.sum(F.when(rank <= q, F.pow(F.lit(2.0), -rank)).otherwise(F.lit(0.0))).alias("_mid"))
+    empty_share = (F.lit(m) - F.col("_used")) / F.lit(float(m))
+    top_share = F.col("_top") / F.lit(float(m))
+    z = (F.lit(float(m)) * _tau_column(1.0 - top_share) * F.lit(2.0 ** -q) + F.col("_mid")
+         + F.lit(float(m)) * _sigma_column(empty_share))
+    estimate = F.lit(m * m / (2 * math.log(2))) / z
+    return per_group.select(*keys, F.round(estimate).cast("bigint").alias(out))
 
 
 def sketch_shape(epsilon: float, depth: int = 8, slack: float = 8.0) -> tuple[int, int]:

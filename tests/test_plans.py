@@ -10,8 +10,7 @@ from rivulet.plans import keyvalue, requests, state, topics, word_stream, words
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDTF", "AggregateInPandas")
 
-# table jobs that run without Python (user functions and the HyperLogLog
-# estimate over per-group histograms are the only Python steps)
+# table jobs that run without Python (user functions are the only Python steps)
 TABLE_JOBS = [
     words.split_words, words.word_count, words.running_count, words.batch_aggregate,
     words.partition_aggregate, words.sliding_window_counts, requests.corpus_request_sums,
@@ -23,6 +22,7 @@ TABLE_JOBS = [
     topics.topic_log_validation, topics.consumer_lag, topics.windowed_topic_counts_table,
     topics.merge_streams, topics.stream_interval_join, word_stream.dedupe_by_key,
     word_stream.tumbling_window_counts, word_stream.approx_word_counts,
+    word_stream.approx_distinct_words,
 ]
 
 
