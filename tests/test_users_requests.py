@@ -79,3 +79,18 @@ def test_upsert_users_twice_changes_nothing(spark, odd, tmp_path):
     again = upsert_users(spark, odd, current=table)
     assert first.count() == first.select("user_id").distinct().count()
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_append_maps_columns_by_name(spark, tmp_path):
+    from rivulet.operators.users import USER_TABLE_SCHEMA
+    from rivulet.sources.sql_tables import SqlTable
+    table = SqlTable("users", path=str(tmp_path / "users"))
+    table.create_if_absent(spark, USER_TABLE_SCHEMA)
+    table.create_if_absent(spark, USER_TABLE_SCHEMA)   # already there: nothing changes
+    rows = spark.createDataFrame([(dt.date(2024, 1, 1), "R&D", 7, "peter")],
+                                 "create_date date, dept_name string, user_id long, user_name string")
+    table.append(rows)
+    table.append(rows)                                  # appends keep duplicates
+    got = table.read(spark)
+    assert got.columns == ["user_id", "user_name", "dept_name", "create_date"]
+    assert [tuple(r) for r in got.collect()] == [(7, "peter", "R&D", dt.date(2024, 1, 1))] * 2
