@@ -14,7 +14,8 @@ import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"      # drops white space, so words are independent
 BYTE_BPE = "byte_bpe_50k.json"      # a single space belongs to the word after it
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_500_000          # about 250 MB
+_CLOSING = (".", ",", "!", "?", ";", ":")
 _UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|[\x00\x1f]")
 
 
@@ -27,18 +28,25 @@ class TextEncoder:
         self._by_word = os.path.basename(path) == WORD_BPE
         self._by_space = os.path.basename(path) == BYTE_BPE
         self._known: dict = {}
-        # Stands between the words that are encoded together and is in none of them.
+        if not (self._by_word or self._by_space):
+            return
+        # Stands between pieces that are encoded together and is in none of them.
         self._between = " \x1f " if self._by_word else "\n"
-        if self._by_word or self._by_space:
-            self._mark = self._ids(self._between)
-            if len(self._mark) != 1:
-                raise ValueError(f"{path} has no single id to separate words with")
+        self._mark = self._ids(self._between)
+        if len(self._mark) != 1:
+            raise ValueError(f"{path} has no single id to separate words with")
+        # A word of letters alone ends with an id marked </w>, or starts with one marked by its space.
+        vocabulary = self._tokenizer.get_vocab()
+        self._edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._edge[[i for token, i in vocabulary.items()
+                    if (token.endswith("</w>") if self._by_word else token.startswith("\u0120"))]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(found, dtype="<u4")
 
     def _pieces(self, text: str) -> list | None:
+        """The text's independent pieces, or None if it has to be encoded as a whole."""
         if self._by_word and "\x1f" not in text:
             data = text.encode("utf-8", "replace")
             return (data if b"<|" in data else data.lower()).split()
@@ -46,14 +54,40 @@ class TextEncoder:
             return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return None
 
-    def _learn(self, pieces: list) -> None:
-        texts = [p.decode() for p in pieces] if self._by_word else pieces
-        ids = self._ids(self._between.join(texts))
-        ends = [*np.flatnonzero(ids == self._mark[0]).tolist(), len(ids)]
-        start = 0
-        for piece, end in zip(pieces, ends, strict=True):
-            self._known[piece] = ids[start:end].tobytes()
-            start = end + 1
+    def _learn(self, pieces: set) -> None:
+        """Find the ids of pieces: words of letters, words with a mark behind them, and others."""
+        known, words, marked, others = self._known, set(), [], []
+        for piece in pieces:
+            text = piece.decode() if self._by_word else piece
+            letters = text if self._by_word else text[1:] if text[0] == " " else ""
+            if letters.isalpha():
+                words.add(piece)
+            elif letters[-1:] in _CLOSING and letters[:-1].isalpha():
+                marked.append(piece)
+                if piece[:-1] not in known:
+                    words.add(piece[:-1])
+                if piece[-1:] not in known:
+                    others.append(piece[-1:])
+            else:
+                others.append(piece)
+        self._keep(list(words), "" if self._by_space else " ")
+        self._keep(list(set(others)), self._between)
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + known[piece[-1:]]
+
+    def _keep(self, pieces: list, between: str) -> None:
+        if not pieces:
+            return
+        ids = self._ids(between.join([p.decode() for p in pieces] if self._by_word else pieces))
+        if between == self._between:
+            ends, gap = np.flatnonzero(ids == self._mark[0]), 1
+        else:
+            ends, gap = np.flatnonzero(self._edge[ids]), 0
+            ends = ends[:-1] + 1 if self._by_word else ends[1:]
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, [*(4 * ends).tolist(), len(data)], strict=True):
+            self._known[piece] = data[start:end]
+            start = end + 4 * gap
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null text."""
@@ -64,14 +98,13 @@ class TextEncoder:
         if pieces is None:
             return self._ids(text).tobytes()
         known = self._known
-        new = [p for p in set(pieces).difference(known) if p and p != "\n"]
-        if new:
-            if len(known) + len(new) > CACHED_PIECES:
-                known.clear()
-                new = [p for p in set(pieces) if p and p != "\n"]
-            self._learn(new)
+        if len(known) > CACHED_PIECES:
+            known.clear()
         if self._by_space:
             known[""], known["\n"] = b"", self._mark.tobytes()
+        new = set(pieces).difference(known)
+        if new:
+            self._learn(new)
         return b"".join(map(known.__getitem__, pieces))
 
 
