@@ -77,7 +77,7 @@ def _feature_lists():
 def _fit(counts: np.ndarray, label: np.ndarray, weight: np.ndarray, swaps: np.ndarray) -> np.ndarray:
     """Ridge logistic regression; ``swaps`` holds how each swap changes the features."""
     x = np.hstack([counts, np.ones((len(counts), 1))])
-    penalty = np.diag(np.r_[np.full(counts.shape[1], 0.03), 1e-3])
+    penalty = np.diag(np.r_[np.full(counts.shape[1], 0.01), 1e-3])
     penalty[:-1, :-1] += SWAP_PENALTY * swaps.T @ swaps / max(1, len(swaps)) * len(counts) / 100
     w = np.zeros(x.shape[1])
 
