@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from rivulet.llm.texts import read_documents, written
 from rivulet.session import ship_code
 
-NEIGHBOURS = 20             # of each node in the graph
-REVERSE = 20                # nodes that point at a node and take part in its introductions
+NEIGHBOURS = 32             # of each node in the graph
+REVERSE = 32                # nodes that point at a node and take part in its introductions
 PASSES = 4
 INTRODUCED = 5              # nearest of one introduction that a node takes away
 PIVOTS = 256                # sampled nodes; nodes close to the same pivot make the first graph
 BLOCK = 400                 # nodes that are compared with each other for the first graph
 PACK = 128                  # nodes whose introductions share one call
 STEPS = 5                   # of a walk
-EXPANDED = 24               # nodes that a walk looks behind in one step
+EXPANDED = 64               # nodes that a walk looks behind in one step
 COMPARED = 40               # best nodes of a walk that are compared exactly
 QUERY_EVERY = 50
 
