@@ -28,7 +28,8 @@ NEIGHBOURS = 32             # of each node in the graph
 REVERSE = 32                # nodes that point at a node and take part in its introductions
 PASSES = 4
 INTRODUCED = 5              # nearest of one introduction that a node takes away
-PIVOTS = 256                # sampled nodes; nodes close to the same pivot make the first graph
+PIVOTS = 256                # most sampled nodes; nodes close to the same pivot make the first graph
+PIVOT_NODES = 64            # least nodes for each pivot
 BLOCK = 400                 # nodes that are compared with each other for the first graph
 PACK = 128                  # nodes whose introductions share one call
 STEPS = 5                   # of a walk
@@ -110,7 +111,8 @@ def _both_ways(graph: DataFrame) -> DataFrame:
 def build_graph(nodes: DataFrame) -> DataFrame:
     """(node, other, near): the graph over ``nodes`` (node, code), by NN-descent."""
     count = nodes.count()
-    pivots = nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()
+    pivots = nodes.orderBy(F.xxhash64("node")).limit(
+        min(PIVOTS, count // PIVOT_NODES + 1)).collect()
     if not pivots:
         return nodes.sparkSession.createDataFrame([], _EDGES)
     centres = _units([p["code"] for p in pivots])

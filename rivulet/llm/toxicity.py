@@ -3,7 +3,7 @@
 A text's score is a logistic function of the sum of its distinct words' weights;
 a word carries a weight of its own and those of its first letters, so
 inflected forms of an insult count too. For labelled sentences that mention a
-group, the term is swapped for others of its kind, and the training penalises
+group, the term is swapped for others of its kind and left out, and the training penalises
 any change of the score. So a group's name can't become evidence merely because
 it is frequent in toxic texts.
 """
@@ -59,12 +59,12 @@ def features_of(word: str) -> list[str]:
 
 
 def swapped_words(text: str | None) -> list[tuple[str, str]]:
-    """(term, other term of its kind) for every sentence that mentions a group."""
+    """(term, what replaces it) for every sentence that mentions a group: others of its kind, or nothing."""
     if not words_of(text) & _KIND_OF.keys():
         return []
     return [(term, other) for sentence in _SENTENCE.split(text)
             for term in sorted(words_of(sentence) & _KIND_OF.keys())
-            for other in _KIND_OF[term] if other != term]
+            for other in (*_KIND_OF[term], "") if other != term]
 
 
 _KIND_OF = {term: kind for kind in IDENTITY_TERMS for term in kind}
