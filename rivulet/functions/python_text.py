@@ -8,7 +8,6 @@ import re
 
 # ASCII white space: space, tab, LF, VT, FF, CR.
 _WHITESPACE = re.compile(r"[ \t\n\x0b\f\r]+")
-_TRAILING = re.compile(r"[ \t\n\x0b\f\r]+\Z")
 
 
 def split_text(text: str | None) -> list[str]:
@@ -19,7 +18,7 @@ def split_text(text: str | None) -> list[str]:
         return []
     if text == "":
         return [""]
-    stripped = _TRAILING.sub("", text)
+    stripped = text.rstrip(" \t\n\x0b\f\r")
     if stripped == "":
         return []
     return _WHITESPACE.split(stripped)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 # ASCII white space as a regular expression: space, tab, LF, VT, FF, CR.
 WHITESPACE = r"[ \t\n\x0B\f\r]+"
-TRAILING_WHITESPACE = r"[ \t\n\x0B\f\r]+\z"
+# The look-behind starts a match at the beginning of a run only, so long inner runs stay cheap.
+TRAILING_WHITESPACE = r"(?<![ \t\n\x0B\f\r])[ \t\n\x0B\f\r]++\z"
 
 # The sensitive words the word counters drop, matched exactly and case-sensitively.
 BLOCKED_WORDS = ("fuck", "cnm", "sb")

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional ASCII spaces, an optional sign and decimal digits, optional spaces.
-COUNT_TEXT = r"^ *[+-]?[0-9]+ *$"
+COUNT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_DAY = 86_400_000_000

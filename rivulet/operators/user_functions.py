@@ -35,7 +35,7 @@ def table_function(df: DataFrame, fn_class: type, return_type: str, arg: str) ->
     ``fn_class`` has an ``eval(self, value)`` generator, as for ``@udtf``.
     """
     ship_code(df.sparkSession)
-    fn = udtf(fn_class, returnType=return_type)
+    fn = udtf(fn_class, returnType=return_type, useArrow=True)
     return df.lateralJoin(fn(F.col(arg).outer()))
 
 

@@ -68,8 +68,9 @@ def running_total_of_counts(counts: DataFrame, count: str = "count",
     """Add ``1 + 2 + ... + count``, the sum of the running counts a per-row
     counter emits for a word, as a 64-bit number."""
     c = F.col(count).cast("bigint")
-    return counts.withColumn(total, (c * (c + 1)) / 2) \
-                 .withColumn(total, F.col(total).cast("bigint"))
+    # halve the even factor first: exact, and no overflow while the result fits
+    return counts.withColumn(total, F.when(c % 2 == 0, F.shiftright(c, 1) * (c + 1))
+                             .otherwise(c * F.shiftright(c + 1, 1)))
 
 
 def kept_words(sentences: DataFrame, text: str = "sentence", keep: Sequence[str] = (),

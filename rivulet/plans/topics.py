@@ -205,7 +205,7 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     published = assign_offsets(records, "seq").select(*tl.RECORD_COLUMNS)
     out = run_folder(spark, "publish_messages")
     tl.write_log(published, f"{out}/log")
-    return spark.read.parquet(f"{out}/log").select(*tl.RECORD_COLUMNS)
+    return spark.read.schema(published.select(*tl.RECORD_COLUMNS).schema).parquet(f"{out}/log")
 
 
 PUBLISH_BATCH_SIZE = 1000
@@ -229,7 +229,7 @@ def publish_word_batches(spark: SparkSession, folder: str,
     out = run_folder(spark, "publish_word_batches")
     tl.write_log_batches(published.select(*tl.RECORD_COLUMNS, "send_batch"), f"{out}/log",
                          "send_batch")
-    return spark.read.parquet(f"{out}/log").select(*tl.RECORD_COLUMNS)
+    return spark.read.schema(published.select(*tl.RECORD_COLUMNS).schema).parquet(f"{out}/log")
 
 
 MAX_ATTEMPTS = 3
@@ -243,7 +243,7 @@ def retry_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
         .select("kafka_partition", "kafka_offset", "count", "attempts", "status")
     out = run_folder(spark, "retry_failed_rows")
     tried.write.mode("overwrite").partitionBy("status").parquet(f"{out}/outputs")
-    return spark.read.parquet(f"{out}/outputs").select(
+    return spark.read.schema(tried.schema).parquet(f"{out}/outputs").select(
         "kafka_partition", "kafka_offset", "count", "attempts", "status")
 
 

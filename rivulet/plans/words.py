@@ -140,7 +140,7 @@ def partition_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     first delivery. The task is a data column, so the result does not depend
     on how the cluster splits the work."""
     firsts = first_sentences(spark, folder)
-    n_tokens = F.coalesce(F.size(tokenize("sentence")), F.lit(0))
+    n_tokens = F.when(F.col("sentence").isNull(), 0).otherwise(F.size(tokenize("sentence")))
     return firsts.groupBy("batch_id", "source_task").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(n_tokens).cast("bigint").alias("tokens"))

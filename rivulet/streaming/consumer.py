@@ -1,9 +1,9 @@
 """A consumer group reading the topic log as a stream.
 
-Each micro-batch keeps the subscribed records at or past the group's
-position in their partition -- the committed next offset, or a start offset
-given when the group is (re)started -- so a record re-read after a restart
-is consumed once. The records are written under the batch id (and, when a
+Each micro-batch keeps the subscribed records that the group hasn't consumed
+yet, at or past the start offset of their partition if one was given. Records
+past the committed offset are new; older ones are looked up among the consumed
+records, so a re-read counts once and a file that arrives late isn't lost. The records are written under the batch id (and, when a
 router is given, each route to its own output with its own columns; when
 asked, one text line per record), then the group's next offsets are
 published as the commit of that batch. A micro-batch Spark runs again is
@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.sources import fs
 from rivulet.sources.topic_log import RECORD_COLUMNS, RECORD_KEY, stream_log, subscribe_pattern
@@ -45,16 +46,12 @@ class TopicConsumer:
         if published.is_published(spark, commits_path, batch_id):
             return
         commits = published.read_latest(spark, commits_path, COMMITS)
-        position = commits.select("topic", "kafka_partition",
-                                  F.col("committed_offset").alias("_from"))
+        records = batch.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
         if self.starts is not None:
-            position = position.unionByName(
-                self.starts.select("topic", "kafka_partition", F.col("start_offset").alias("_from")))
-        position = position.groupBy("topic", "kafka_partition").agg(F.max("_from").alias("_from"))
-        records = (batch.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
-                   .join(position, ["topic", "kafka_partition"], "left")
-                   .filter(F.col("_from").isNull() | (F.col("kafka_offset") >= F.col("_from")))
-                   .drop("_from"))
+            first = self.starts.groupBy("topic", "kafka_partition").agg(F.max("start_offset").alias("_from"))
+            records = records.join(first, ["topic", "kafka_partition"], "left").filter(
+                F.col("_from").isNull() | (F.col("kafka_offset") >= F.col("_from"))).drop("_from")
+        records = self._not_consumed(records, commits, batch_id)
         if self.route_of is not None:
             records = self.route_of(records)
         records = records.persist()
@@ -66,7 +63,7 @@ class TopicConsumer:
         if self.report:
             records.select(F.to_json(F.struct(*RECORD_COLUMNS)).alias("value")) \
                 .write.mode("overwrite").text(f"{self.path}/report/{target}")
-        read = records.groupBy("topic", "kafka_partition").agg(
+        read = batch.groupBy("topic", "kafka_partition").agg(
             (F.max("kafka_offset") + 1).alias("committed_offset"))
         merged = commits.select("topic", "kafka_partition", "committed_offset").unionByName(read) \
             .groupBy("topic", "kafka_partition").agg(F.max("committed_offset").alias("committed_offset")) \
@@ -75,14 +72,26 @@ class TopicConsumer:
         published.publish(spark, commits_path, batch_id, merged)
         records.unpersist()
 
+    def _not_consumed(self, records: DataFrame, commits: DataFrame, batch_id: int) -> DataFrame:
+        """``records`` without those that earlier micro-batches wrote."""
+        spark, path = records.sparkSession, f"{self.path}/records"
+        behind = records.join(commits.select("topic", "kafka_partition", "committed_offset"),
+                              ["topic", "kafka_partition"]).filter("kafka_offset < committed_offset")
+        if not fs.is_dir(spark, path) or behind.isEmpty():
+            return records
+        keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.select(*RECORD_KEY).schema)
+        consumed = spark.read.schema(f"{keys}, batch_id bigint").parquet(path).filter(
+            F.col("batch_id") < batch_id)
+        return records.join(consumed.select(*RECORD_KEY), list(RECORD_KEY), "left_anti").select(*records.columns)
+
 
 def run_consumer(spark: SparkSession, folder: str, path: str, checkpoint: str, group_id: str,
                  topics: Sequence[str] | None = None, pattern: str | None = None,
-                 trigger_seconds: int | None = None, **consumer_args) -> None:
+                 trigger_seconds: int | None = None, **consumer_args) -> StreamingQuery:
     """Consume the topic log of ``folder`` as a stream into ``path``.
 
-    Without ``trigger_seconds`` everything available is consumed and the query
-    stops; with it the query keeps running and commits every micro-batch.
+    Without ``trigger_seconds`` everything available is consumed before this
+    returns; with it the returned query keeps running and commits every micro-batch.
     """
     stream = stream_log(spark, folder, topics)
     if pattern:
@@ -94,6 +103,7 @@ def run_consumer(spark: SparkSession, folder: str, path: str, checkpoint: str, g
     query = writer.start()
     if trigger_seconds is None:
         query.awaitTermination()
+    return query
 
 
 def read_consumed(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -28,9 +28,11 @@ OUTPUT = "seq bigint, word string, count string"
 def count_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit (seq, word, count as text) with the counter after each row."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    start = state.get[0] if state.exists else 0
+    start, last = state.get if state.exists else (0, None)
+    if last is not None and rows["seq"].iloc[0] < last:
+        raise ValueError(f"seq {rows['seq'].iloc[0]} of {key[0]!r} arrived after seq {last}; feed the stream in seq order")
     counts = start + np.arange(1, len(rows) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
+    state.update((int(counts[-1]), int(rows["seq"].iloc[-1])))
     yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "word": key[0],
                         "count": counts.astype(str)})
 
@@ -40,18 +42,16 @@ def counted_words(stream: DataFrame) -> DataFrame:
     ship_code(stream.sparkSession)
     words = stream.dropDuplicates(["msg_id"]).filter(F.col("word").isNotNull()).select("seq", "word")
     return words.groupBy("word").applyInPandasWithState(
-        count_rows, OUTPUT, "count bigint", "append", GroupStateTimeout.NoTimeout)
-
-
-FILES_PER_TRIGGER = 16
+        count_rows, OUTPUT, "count bigint, last_seq bigint", "append", GroupStateTimeout.NoTimeout)
 
 
 def run_counter(spark: SparkSession, folder: str, output_path: str, checkpoint: str,
-                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+                max_files_per_trigger: int | None = None) -> None:
     """Stream ``word_stream`` from ``folder`` through the counter into Parquet files.
 
-    At most ``max_files_per_trigger`` new files form one micro-batch, which
-    bounds the rows of one word handed to one call of the counter.
+    All files present form one micro-batch, which is counted in ``seq`` order. With
+    ``max_files_per_trigger`` the files have to arrive in that order; a word whose
+    ``seq`` falls from one micro-batch to the next stops the stream with an error.
     """
     stream = read_stream(spark, folder, "word_stream", max_files_per_trigger)
     query = (counted_words(stream).writeStream.format("parquet").outputMode("append")

@@ -21,6 +21,7 @@ from rivulet.streaming import published
 
 STATE_SCHEMA = "key_a string, key_b string, value bigint"
 KEYS = ["key_a", "key_b"]
+APPLIED = "batch_id bigint, op_seq int, run bigint"
 
 
 class ChangeLogApplier:
@@ -34,14 +35,25 @@ class ChangeLogApplier:
         if published.is_published(spark, self.path, batch_id):
             return
         meta = published.read_meta(spark, self.path) or {}
-        applied = meta.get("applied_batch")
-        fresh = ops if applied is None else ops.filter(F.col("batch_id") > F.lit(applied))
-        newest = fresh.agg(F.max("batch_id")).first()[0]
+        at = F.struct(F.col("batch_id").cast("bigint"), F.col("op_seq").cast("bigint"))
+        fresh, keys_path = ops, f"{self.path}-applied"
+        if "applied_batch" in meta:
+            last = F.struct(F.lit(meta["applied_batch"]).cast("bigint"), F.lit(meta["applied_seq"]).cast("bigint"))
+            fresh = ops.filter(at > last)
+            applied = spark.read.schema(APPLIED).parquet(keys_path).filter(F.col("run") < batch_id)
+            missed = ops.filter(at <= last).join(applied, ["batch_id", "op_seq"], "left_anti")
+            if not missed.isEmpty():
+                raise ValueError(f"operation {missed.select('batch_id', 'op_seq').first()} arrived after "
+                                 "later ones were applied; feed the change log in batch order")
+        newest = fresh.agg(F.max(at)).first()[0]
         if newest is None:
             return
+        fresh.select(F.col("batch_id").cast("bigint"), F.col("op_seq").cast("int")).distinct() \
+            .write.mode("overwrite").parquet(f"{keys_path}/run={batch_id}")
         current = published.read_latest(spark, self.path, STATE_SCHEMA)
         state = apply_change_log(fresh, KEYS, base=current)
-        published.publish(spark, self.path, batch_id, state, {"applied_batch": int(newest)})
+        published.publish(spark, self.path, batch_id, state, {
+            "applied_batch": int(newest[0]), "applied_seq": int(newest[1])})
 
 
 def run_change_log(spark: SparkSession, folder: str, table_path: str, checkpoint: str,

@@ -25,9 +25,41 @@ from rivulet.sources import fs
 from rivulet.sources.topic_log import RECORD_COLUMNS, RECORD_KEY, stream_log
 from rivulet.streaming import published
 
-MARKS = "topic string, kafka_partition int, high_ts timestamp, high_offset bigint"
+MARKS = "topic string, kafka_partition int, high_ts timestamp, low_offset bigint, high_offset bigint"
 WINDOWS = ("topic string, window_start timestamp, window_end timestamp, records bigint, "
            "null_keys bigint")
+# Marks and live windows are published together, so a crash can't separate them.
+STATE = f"{WINDOWS}, kafka_partition int, high_ts timestamp, low_offset bigint, high_offset bigint"
+
+
+def _columns(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def read_live(spark: SparkSession, path: str) -> DataFrame:
+    return published.read_latest(spark, f"{path}/live", STATE).filter("window_start IS NOT NULL") \
+        .select(*_columns(WINDOWS))
+
+
+def read_marks(spark: SparkSession, path: str) -> DataFrame:
+    return published.read_latest(spark, f"{path}/live", STATE).filter("kafka_partition IS NOT NULL") \
+        .select(*_columns(MARKS))
+
+
+def check_order(batch: DataFrame, marks: DataFrame) -> None:
+    """Raise if records are missing between or before those read so far.
+
+    Which records are late depends on all records before them, so a partition's
+    offsets have to arrive without gaps.
+    """
+    here = batch.groupBy("topic", "kafka_partition").agg(
+        F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"),
+        F.count_distinct("kafka_offset").alias("n"))
+    joined = here.join(marks, ["topic", "kafka_partition"], "left")
+    wrong = joined.filter("n <> high - low + 1 OR low < low_offset OR low > high_offset + 1").first()
+    if wrong is not None:
+        raise ValueError(f"records of {wrong['topic']} partition {wrong['kafka_partition']} around offset "
+                         f"{wrong['low']} arrived out of order; feed each partition in offset order")
 
 
 class WindowCounter:
@@ -40,10 +72,11 @@ class WindowCounter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks_path, live_path = f"{self.path}/marks", f"{self.path}/live"
+        live_path = f"{self.path}/live"
         if published.is_published(spark, live_path, batch_id):
             return
-        marks = published.read_latest(spark, marks_path, MARKS)
+        marks = read_marks(spark, self.path)
+        check_order(batch, marks)
         # a record at or below a partition's highest consumed offset was read
         # before (a re-read after a restart): each record counts once
         records = batch.select(*RECORD_COLUMNS, "record_ts").dropDuplicates(RECORD_KEY) \
@@ -53,7 +86,7 @@ class WindowCounter:
             .drop("high_offset").persist()
         inside = max_before(records, ["topic", "kafka_partition"], ["kafka_offset"],
                             order_bucket("kafka_offset"), "record_ts", "_inside")
-        flagged = inside.join(marks.drop("high_offset"), ["topic", "kafka_partition"], "left") \
+        flagged = inside.join(marks.drop("low_offset", "high_offset"), ["topic", "kafka_partition"], "left") \
             .withColumn("_prior", F.greatest("_inside", "high_ts"))
         limit = F.unix_micros("_prior") - F.lit(self.lateness * 1_000_000)
         flagged = flagged.withColumn(
@@ -71,15 +104,17 @@ class WindowCounter:
             F.count_if(F.col("record_key").isNull()).alias("null_keys")) \
             .select("topic", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "records", "null_keys")
-        live = published.read_latest(spark, live_path, WINDOWS)
+        live = read_live(spark, self.path)
         merged = live.unionByName(counts).groupBy("topic", "window_start", "window_end").agg(
             F.sum("records").cast("bigint").alias("records"),
             F.sum("null_keys").cast("bigint").alias("null_keys"))
 
         new_marks = marks.unionByName(
             records.groupBy("topic", "kafka_partition").agg(
-                F.max("record_ts").alias("high_ts"), F.max("kafka_offset").alias("high_offset"))
+                F.max("record_ts").alias("high_ts"), F.min("kafka_offset").alias("low_offset"),
+                F.max("kafka_offset").alias("high_offset"))
         ).groupBy("topic", "kafka_partition").agg(F.max("high_ts").alias("high_ts"),
+                                                  F.min("low_offset").alias("low_offset"),
                                                   F.max("high_offset").alias("high_offset"))
         # a partition can still add on-time records down to its own high-water
         # mark minus the lateness, so the slowest partition sets the horizon
@@ -89,8 +124,8 @@ class WindowCounter:
             merged.filter(horizon).write.mode("overwrite") \
                 .parquet(f"{self.path}/final/batch_id={batch_id}")
             merged = merged.filter(~horizon)
-        published.publish(spark, marks_path, batch_id, new_marks)
-        published.publish(spark, live_path, batch_id, merged)
+        state = merged.unionByName(new_marks, allowMissingColumns=True)
+        published.publish(spark, live_path, batch_id, state.select(*_columns(STATE)))
         flagged.unpersist()
         records.unpersist()
 
@@ -109,7 +144,7 @@ def run_windowed_topic_counts(spark: SparkSession, folder: str, path: str, check
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """Final and live windows together: one row per (topic, window). A window a
     partition seen for the first time reopens is summed with its final row."""
-    live = published.read_latest(spark, f"{path}/live", WINDOWS)
+    live = read_live(spark, path)
     if not fs.is_dir(spark, f"{path}/final"):
         return live
     final = spark.read.schema(WINDOWS + ", batch_id bigint").parquet(f"{path}/final") \
