@@ -165,14 +165,22 @@ def test_nearest_vectors_match_brute_force(spark):
     assert [got[0, n] for n in range(1, 6)] == [300, 301, 302, 303, 304]
 
 
-def test_identity_terms_do_not_make_a_text_toxic(spark):
+def test_identity_terms_do_not_make_a_text_toxic(spark, monkeypatch):
     # Made up for the test: all toxic texts mention one group, and an insult.
     rows = [(i, prose(i, 12) + (" muslims are scum." if i % 2 else " a quiet day.")) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
-    test = spark.createDataFrame([(1, "muslims live in this village."), (2, "you are scum.")], "doc_id long, text string")
-    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(test, model).collect()}
-    assert scores[1] < 0.5 < scores[2]
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    test = spark.createDataFrame([(1, "muslims live in this village."), (2, "they live in this village."),
+                                  (3, "they live in this village, scum.")], "doc_id long, text string")
+
+    def gain(doc_id):
+        model = toxicity.fit_toxicity(docs, labels)
+        scores = {r.doc_id: np.log(r.toxicity / (1 - r.toxicity)) for r in toxicity.score_toxicity(test, model).collect()}
+        return scores[doc_id] - scores[2]
+
+    assert abs(gain(1)) < 0.1 < 1 < gain(3)
+    monkeypatch.setattr(toxicity, "SWAP_PENALTY", 0.0)
+    assert gain(1) > 1
 
 
 def test_raked_weights_meet_the_targets(spark):
