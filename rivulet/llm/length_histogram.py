@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rivulet.llm.texts import add_text_columns, read_documents
+from rivulet.llm.texts import add_text_columns, read_documents, written
 from rivulet.llm.tokenizing import BYTE_BPE, encoder
 
 LENGTHS_PER_GROUP = 4096    # suffix sums are taken within groups of lengths, then over the groups
@@ -33,6 +33,7 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     """
     counts = lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("n_tokens")).agg(
         F.count("*").alias("docs")).withColumn("group", F.floor(F.col("n_tokens") / LENGTHS_PER_GROUP))
+    counts = written(counts, "lengths")     # read twice below; the texts are encoded once
     groups = counts.groupBy("group").agg(F.sum("docs").alias("d"), F.sum(F.col("docs") * F.col("n_tokens")).alias("t"))
     after = Window.orderBy(F.desc("group")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
