@@ -1,12 +1,7 @@
 """Approximate aggregates with bounded memory.
 
-* Distinct counts use a HyperLogLog sketch built from DataFrame operations:
-  each row sets register ``idx`` (the top ``p`` bits of a 64-bit hash) to the
-  rank of the remaining bits, ``max(rank)`` per (group, register) is combined
-  map-side, so a shuffle carries at most ``2**p`` rows per group and task, and
-  each group's estimate comes from its register values with Ertl's improved
-  raw estimator (no bias tables, accurate over the whole range), written as
-  column expressions. At ``p = 16`` the standard error is 0.4%.
+* Distinct counts use Spark's HyperLogLog sketches, combined map-side, so a
+  shuffle carries one sketch per group and task.
 * Frequency estimates use a count-min sketch built as a grouped count over
   (hash row, bucket) -- at most ``depth * width`` counters however large the
   input, combined map-side. A key's estimate is the minimum of its counters:
@@ -17,9 +12,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,106 +20,19 @@ from pyspark.sql import functions as F
 def hll_precision(relative_error: float) -> int:
     """Register bits ``p`` such that ``relative_error`` is at least five standard
     errors (1.04 / sqrt(2**p)) of the estimate."""
-    return max(4, min(18, math.ceil(2 * math.log2(5 * 1.04 / relative_error))))
-
-
-def hll_registers(df: DataFrame, keys: Sequence[str], value: str, p: int) -> DataFrame:
-    """(keys..., idx, rank): the HyperLogLog registers of each group's non-null values."""
-    q = 64 - p
-    h = F.xxhash64(F.col(value))
-    low = h.bitwiseAND(F.lit((1 << q) - 1))
-    bit_length = F.length(F.bin(low))
-    rank = F.when(low == 0, F.lit(q + 1)).otherwise(F.lit(q + 1) - bit_length)
-    cells = df.filter(F.col(value).isNotNull()).select(
-        *keys, F.shiftrightunsigned(h, q).cast("int").alias("idx"), rank.cast("int").alias("rank"))
-    return cells.groupBy(*keys, "idx").agg(F.max("rank").alias("rank"))
-
-
-def _sigma(x: float) -> float:
-    if x == 1.0:
-        return math.inf
-    y, z = 1.0, x
-    while True:
-        x *= x
-        previous = z
-        z += x * y
-        y += y
-        if z == previous:
-            return z
-
-
-def _tau(x: float) -> float:
-    if x == 0.0 or x == 1.0:
-        return 0.0
-    y, z = 1.0, 1.0 - x
-    while True:
-        x = math.sqrt(x)
-        previous = z
-        y *= 0.5
-        z -= (1.0 - x) ** 2 * y
-        if z == previous:
-            return z / 3.0
-
-
-def ertl_estimate(histogram: dict[int, int], p: int) -> float:
-    """Cardinality from the counts of register values (0 for empty registers),
-    computed step by step as the estimator is defined; the column form in
-    :func:`approx_distinct` must agree with it."""
-    m = 1 << p
-    q = 64 - p
-    counts = np.zeros(q + 2)
-    for value, n in histogram.items():
-        counts[value] = n
-    counts[0] = m - counts[1:].sum()
-    z = m * _tau(1.0 - counts[q + 1] / m)
-    for k in range(q, 0, -1):
-        z = 0.5 * (z + counts[k])
-    z += m * _sigma(counts[0] / m)
-    return m * m / (2 * math.log(2)) / z
-
-
-_SERIES_TERMS = 64
-
-
-def _sigma_column(x: F.Column) -> F.Column:
-    """sigma(x) = x + sum_k x^(2^k) 2^(k-1), summed over enough terms for doubles."""
-    terms = F.sequence(F.lit(1), F.lit(_SERIES_TERMS))
-    return F.aggregate(terms, x, lambda acc, k: acc + F.pow(x, F.pow(F.lit(2.0), k))
-                       * F.pow(F.lit(2.0), k - 1))
-
-
-def _tau_column(x: F.Column) -> F.Column:
-    """tau(x) = (1 - x - sum_k (1 - x^(2^-k))^2 2^-k) / 3; 0 at x = 0 and x = 1."""
-    terms = F.sequence(F.lit(1), F.lit(_SERIES_TERMS))
-    series = F.aggregate(terms, 1.0 - x, lambda acc, k: acc - F.pow(
-        1.0 - F.pow(x, F.pow(F.lit(2.0), -k)), F.lit(2.0)) * F.pow(F.lit(2.0), -k))
-    return F.when((x == 0.0) | (x == 1.0), F.lit(0.0)).otherwise(series / 3.0)
+    p = max(4, math.ceil(2 * math.log2(5 * 1.04 / relative_error)))
+    if p > 21:
+        raise ValueError(f"a relative error of {relative_error} needs an exact count")
+    return p
 
 
 def approx_distinct(df: DataFrame, keys: list, value: str, relative_error: float,
                     out: str) -> DataFrame:
     """Per group of ``keys``: an estimate of the distinct non-null ``value``s,
-    within ``relative_error`` at five standard errors.
-
-    Ertl's recursion unrolls to ``z = m tau(1 - C[q+1]/m) 2^-q + sum_k C[k] 2^-k
-    + m sigma(C[0]/m)``; the middle sum is a plain aggregate over registers and
-    sigma and tau are column expressions, so the estimate stays in the JVM
-    however many groups there are.
-    """
-    p = hll_precision(relative_error)
-    m, q = 1 << p, 64 - p
-    registers = hll_registers(df, keys, value, p)
-    rank = F.col("rank")
-    per_group = registers.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_used"),
-        F.count_if(rank == q + 1).alias("_top"),
-        F.sum(F.when(rank <= q, F.pow(F.lit(2.0), -rank)).otherwise(F.lit(0.0))).alias("_mid"))
-    empty_share = (F.lit(m) - F.col("_used")) / F.lit(float(m))
-    top_share = F.col("_top") / F.lit(float(m))
-    z = (F.lit(float(m)) * _tau_column(1.0 - top_share) * F.lit(2.0 ** -q) + F.col("_mid")
-         + F.lit(float(m)) * _sigma_column(empty_share))
-    estimate = F.lit(m * m / (2 * math.log(2))) / z
-    return per_group.select(*keys, F.round(estimate).cast("bigint").alias(out))
+    within ``relative_error`` at five standard errors."""
+    sketch = F.hll_sketch_agg(value, hll_precision(relative_error))
+    return df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.hll_sketch_estimate(sketch).alias(out))
 
 
 def sketch_shape(epsilon: float, depth: int = 8, slack: float = 8.0) -> tuple[int, int]:

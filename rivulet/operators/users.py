@@ -28,20 +28,22 @@ def fits_user_table(df: DataFrame) -> F.Column:
     return ~too_long(["user_name", "dept_name"], NAME_LIMIT)
 
 
-def latest_users(users: DataFrame, departments: DataFrame) -> DataFrame:
+def latest_rows(users: DataFrame) -> DataFrame:
     """One row per user_id: the row with the latest emitted_at (ties: greater
-    dept_id, then greater user_name, nulls lowest), its department's smallest
-    non-null name, and its create_date as a UTC date.
+    dept_id, then greater user_name, nulls lowest).
 
     The winner is a ``max(struct)`` per user -- combined map-side, so a user
     emitted very often never lands whole in one task.
     """
     winner = F.max(F.struct("emitted_at", "dept_id", "user_name", "create_date")).alias("_w")
-    latest = users.groupBy("user_id").agg(winner).select(
-        "user_id", F.col("_w.dept_id").alias("dept_id"), F.col("_w.user_name").alias("user_name"),
-        F.col("_w.create_date").alias("create_date"))
+    return users.groupBy("user_id").agg(winner).select("user_id", "_w.*")
+
+
+def latest_users(users: DataFrame, departments: DataFrame) -> DataFrame:
+    """The latest row of each user, with its department's smallest non-null name
+    and its create_date as a UTC date."""
     names = departments.groupBy("dept_id").agg(F.min("dept_name").alias("dept_name")) \
         .withColumnRenamed("dept_id", "_dept_id")
-    return (latest.join(names, F.col("dept_id") == F.col("_dept_id"), "left")
+    return (latest_rows(users).join(names, F.col("dept_id") == F.col("_dept_id"), "left")
                   .select("user_id", "user_name", "dept_name",
                           millis_to_date("create_date").alias("create_date")))

@@ -6,14 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.lookups import upsert
 from rivulet.operators.users import (USER_TABLE_SCHEMA, enrich_users, fits_user_table,
-                                     latest_users)
+                                     latest_rows, latest_users)
 from rivulet.session import run_folder
 from rivulet.sources.sql_tables import SqlTable
 from rivulet.sources.tables import read_table
+from rivulet.streaming import published
 from rivulet.streaming.user_batches import read_user_table, run_user_batches
 
+LATEST_COLUMNS = ["user_id", "emitted_at", "dept_id", "user_name", "create_date"]
+
 
 def enrich_persist_users(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the department table, create the user table if absent, enrich
@@ -48,19 +50,21 @@ def persist_user_batches(spark: SparkSession, folder: str) -> DataFrame:
     return read_user_table(spark, users)
 
 
-def upsert_users(spark: SparkSession, folder: str, current: SqlTable | None = None) -> DataFrame:
+def upsert_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the user stream into a table keyed by user_id: the latest name and
-    department per user, new users inserted and known ones updated."""
-    out = run_folder(spark, "upsert_users")
-    changes = latest_users(read_table(spark, folder, "user_rows"),
-                           read_table(spark, folder, "departments"))
-    if current is not None and current.exists(spark):
-        merged = upsert(current.read(spark).select(*changes.columns), changes, ["user_id"])
-    else:
-        merged = changes
-    table = SqlTable("users", path=f"{out}/users")
-    table.replace(merged)
-    return table.read(spark)
+    department per user, new users inserted and known ones updated.
+
+    With the ``output`` folder of an earlier run, its table is updated. Rows keep
+    their time, so an older row that comes late changes nothing. Each run adds a
+    complete version of the table, and readers take the newest."""
+    table = f"{output or run_folder(spark, 'upsert_users')}/users"
+    users = read_table(spark, folder, "user_rows").select(*LATEST_COLUMNS)
+    known = published.read_latest(spark, table)
+    if known is not None:
+        users = users.unionByName(known)
+    version = published.latest_version(spark, table)
+    published.publish(spark, table, 0 if version is None else version + 1, latest_rows(users))
+    return latest_users(published.read_latest(spark, table), read_table(spark, folder, "departments"))
 
 
 UPSERT_USERS_SQL = """WITH w AS (

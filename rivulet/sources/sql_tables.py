@@ -26,23 +26,25 @@ class SqlTable:
     column_types: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the table is there. A database that can't be reached raises."""
         if self.jdbc_url:
-            try:
-                self.read(spark).schema
-                return True
-            except Exception:
-                return False
+            *schema, name = self.name.lower().split(".")
+            found = self._read_jdbc(spark, "information_schema.tables").where(F.lower("table_name") == name)
+            return not (found.where(F.lower("table_schema") == schema[-1]) if schema else found).isEmpty()
         return fs.exists(spark, f"{self.path}/_SUCCESS") or bool(fs.child_names(spark, self.path))
 
+    def _read_jdbc(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.jdbc(self.jdbc_url, name, properties=self.properties)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
-            return spark.read.jdbc(self.jdbc_url, self.name, properties=self.properties)
+            return self._read_jdbc(spark, self.name)
         return spark.read.parquet(self.path)
 
     def _write(self, df: DataFrame, mode: str) -> None:
         if self.jdbc_url:
             writer = df.write
-            if self.column_types and mode == "overwrite":
+            if self.column_types and mode != "append":
                 writer = writer.option("createTableColumnTypes", self.column_types)
             writer.jdbc(self.jdbc_url, self.name, mode=mode, properties=self.properties)
         else:
@@ -53,9 +55,9 @@ class SqlTable:
         self._write(df, "overwrite")
 
     def create_if_absent(self, spark: SparkSession, schema: str) -> None:
-        """Create an empty table with ``schema`` (DDL) unless it exists."""
+        """Create an empty table with ``schema`` (DDL) unless it exists; never replaces one."""
         if not self.exists(spark):
-            self._write(spark.createDataFrame([], schema), "overwrite")
+            self._write(spark.createDataFrame([], schema), "ignore" if self.jdbc_url else "append")
 
     def append(self, df: DataFrame) -> None:
         """Append rows, matching columns to the table's own order by name."""

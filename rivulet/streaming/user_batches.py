@@ -3,8 +3,9 @@
 Spark may run ``foreachBatch`` again for the same batch id after a failure.
 With a Parquet user table each batch is written to its own partition
 ``batch_id=<id>`` with overwrite, so a replay replaces its own rows and never
-adds them twice. With a JDBC user table a marker table records finished
-batch ids and a batch already recorded is skipped.
+adds them twice. A JDBC user table has the batch id as a column, and a replay
+appends only the batch's rows that aren't there yet, however far the first
+attempt came.
 """
 
 from __future__ import annotations
@@ -22,12 +23,10 @@ USER_COLUMNS = ["user_id", "user_name", "dept_name", "create_date"]
 class UserBatchAppender:
     """The ``foreachBatch`` function: enrich one batch and append it once."""
 
-    def __init__(self, departments: SqlTable, users: SqlTable, rejects_path: str,
-                 markers: SqlTable | None = None):
+    def __init__(self, departments: SqlTable, users: SqlTable, rejects_path: str):
         self.departments = departments
         self.users = users
         self.rejects_path = rejects_path
-        self.markers = markers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -37,20 +36,12 @@ class UserBatchAppender:
             .parquet(f"{self.rejects_path}/batch_id={batch_id}")
         good = enriched.filter(ok).select(*USER_COLUMNS)
         if self.users.jdbc_url:
-            self._append_jdbc(spark, good, batch_id)
+            good = good.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            there = self.users.read(spark).filter(F.col("batch_id") == batch_id)
+            self.users.append(good.exceptAll(there.select(*good.columns)))
         else:
             good.write.mode("overwrite").parquet(f"{self.users.path}/batch_id={batch_id}")
 
-    def _append_jdbc(self, spark: SparkSession, good: DataFrame, batch_id: int) -> None:
-        if self.markers is None:
-            raise ValueError("a JDBC user table needs a marker table for replayed batches")
-        self.markers.create_if_absent(spark, "batch_id BIGINT")
-        done = self.markers.read(spark).filter(F.col("batch_id") == batch_id).limit(1).count()
-        if done:
-            return
-        self.users.append(good)
-        self.markers.append(spark.createDataFrame([(batch_id,)], "batch_id BIGINT"))
-
 
 def read_user_table(spark: SparkSession, users: SqlTable) -> DataFrame:
     """The user table's rows in its own column order."""
@@ -63,7 +54,7 @@ def run_user_batches(spark: SparkSession, folder: str, departments: SqlTable, us
     """Stream ``user_rows`` from ``folder`` into ``users``, one append per micro-batch,
     processing everything available and then stopping."""
     if users.jdbc_url:
-        users.create_if_absent(spark, USER_TABLE_SCHEMA)
+        users.create_if_absent(spark, f"{USER_TABLE_SCHEMA}, batch_id BIGINT")
     stream = read_stream(spark, folder, "user_rows", max_files_per_trigger)
     appender = UserBatchAppender(departments, users, rejects_path)
     query = (stream.writeStream.foreachBatch(appender)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from rivulet.operators.sketches import approx_distinct, hll_precision
 from rivulet.plans import word_stream
 from tests.compare import duckdb_rows
 
@@ -24,20 +27,16 @@ def test_word_count_estimates_bounded(spark, odd):
         assert c <= est[w] <= c + 0.001 * total
 
 
-def test_column_estimator_matches_stepwise_estimator(spark):
-    import random
-    from pyspark.sql import functions as F
-    from rivulet.operators.sketches import approx_distinct, ertl_estimate, hll_precision, hll_registers
-    # made-up values: groups of very different sizes
-    rows = [(g, f"v{g}-{i}") for g, n in [(0, 1), (1, 40), (2, 3000), (3, 20000)] for i in range(n)]
-    random.Random(3).shuffle(rows)
+def test_distinct_counts_of_groups_of_any_size(spark):
+    sizes = {0: 1, 1: 40, 2: 3000, 3: 20000}
+    rows = [(g, f"v{i}") for g, n in sizes.items() for i in range(n)] * 2 + [(0, None), (4, None)]
     df = spark.createDataFrame(rows, "g int, v string")
-    p = hll_precision(0.02)
-    regs = hll_registers(df, ["g"], "v", p).groupBy("g", "rank").agg(F.count(F.lit(1)).alias("n"))
-    hist = {}
-    for r in regs.collect():
-        hist.setdefault(r.g, {})[r["rank"]] = r.n
     got = {r.g: r.d for r in approx_distinct(df, ["g"], "v", 0.02, "d").collect()}
-    for g, h in hist.items():
-        assert abs(got[g] - ertl_estimate(h, p)) <= 1e-6 * max(1.0, ertl_estimate(h, p)) + 0.5
-    assert got[0] == 1 and got[1] == 40
+    assert set(got) == set(sizes)
+    assert all(abs(got[g] - n) <= 0.02 * n for g, n in sizes.items())
+
+
+def test_too_small_an_error_is_refused():
+    assert hll_precision(0.005) == 21
+    with pytest.raises(ValueError):
+        hll_precision(0.001)

@@ -7,8 +7,8 @@ import os
 
 import pyarrow.parquet as pq
 
-from rivulet.plans import words
-from rivulet.streaming import counter, user_batches, word_counts
+from rivulet.plans import keyvalue, words
+from rivulet.streaming import counter, hash_counts, user_batches, word_counts
 from rivulet.sources.sql_tables import SqlTable
 from tests.compare import assert_same_rows
 
@@ -40,6 +40,17 @@ def test_word_counts_survive_restart(spark, odd, tmp_path):
     assert_same_rows(word_counts.read_counts(spark, table), str(tmp_path), words.WORD_COUNT_SQL)
 
 
+def test_hash_counts_survive_restart(spark, odd, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    parts = split_table(odd, "word_stream", data, 3)
+    stored = spark.read.parquet(os.path.join(odd, "kv_snapshot.parquet")).where(
+        "key_name = 'wordCount' and kind = 'hash'").select("field", "value")
+    for i in (2, 0, 1):
+        write_part(data, "word_stream", parts[i], i)
+        hash_counts.run_hash_counts(spark, data, out)
+    assert_same_rows(hash_counts.read_hash(spark, out, stored), odd, keyvalue.COUNT_STORE_HASH_SQL)
+
+
 def test_kept_total_survives_restart(spark, sf01, tmp_path):
     data = str(tmp_path / "data")
     parts = split_table(sf01, "sentence_stream", data, 2)

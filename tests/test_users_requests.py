@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from rivulet.operators.requests import request_word_sums, request_word_sums_as_of
-from rivulet.operators.users import enrich_users, fits_user_table, latest_users
+from rivulet.operators.users import USER_TABLE_SCHEMA, enrich_users, fits_user_table, latest_users
 from rivulet.plans.requests import dispatch_requests
+from rivulet.sources.sql_tables import SqlTable
+from rivulet.streaming.user_batches import UserBatchAppender
 
 USERS = "user_id long, dept_id long, user_name string, create_date long, emitted_at timestamp"
 DEPTS = "dept_id long, dept_name string"
@@ -72,18 +77,25 @@ def test_dispatch_replies(spark):
 
 def test_upsert_users_twice_changes_nothing(spark, odd, tmp_path):
     from rivulet.plans.users import upsert_users
-    from rivulet.sources.sql_tables import SqlTable
-    first = upsert_users(spark, odd)
-    table = SqlTable("users", path=str(tmp_path / "users"))
-    table.replace(first)
-    again = upsert_users(spark, odd, current=table)
+    first = upsert_users(spark, odd, str(tmp_path))
+    again = upsert_users(spark, odd, str(tmp_path))
     assert first.count() == first.select("user_id").distinct().count()
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_upsert_users_keeps_the_newer_row(spark, tmp_path):
+    from rivulet.plans.users import upsert_users
+    t = dt.datetime(2026, 5, 4)
+    runs = [[(1, 10, "new", 0, t), (2, 10, "old", 0, t)],
+            [(1, 10, "late", 0, t - dt.timedelta(1)), (2, 10, "newer", 0, t + dt.timedelta(1)), (3, 10, "c", 0, t)]]
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, USERS).write.parquet(f"{tmp_path}/{i}/user_rows.parquet")
+        spark.createDataFrame([(10, "ten")], DEPTS).write.parquet(f"{tmp_path}/{i}/departments.parquet")
+        got = upsert_users(spark, f"{tmp_path}/{i}", f"{tmp_path}/out")
+    assert {r.user_id: r.user_name for r in got.collect()} == {1: "new", 2: "newer", 3: "c"}
+
+
 def test_append_maps_columns_by_name(spark, tmp_path):
-    from rivulet.operators.users import USER_TABLE_SCHEMA
-    from rivulet.sources.sql_tables import SqlTable
     table = SqlTable("users", path=str(tmp_path / "users"))
     table.create_if_absent(spark, USER_TABLE_SCHEMA)
     table.create_if_absent(spark, USER_TABLE_SCHEMA)   # already there: nothing changes
@@ -94,3 +106,46 @@ def test_append_maps_columns_by_name(spark, tmp_path):
     got = table.read(spark)
     assert got.columns == ["user_id", "user_name", "dept_name", "create_date"]
     assert [tuple(r) for r in got.collect()] == [(7, "peter", "R&D", dt.date(2024, 1, 1))] * 2
+
+
+class DatabaseStandIn(SqlTable):
+    """A database table without a database: its rows lie in a folder."""
+    reachable = True
+
+    def _read_jdbc(self, spark, name):
+        if not self.reachable:
+            raise ConnectionError("no database")
+        if name == "information_schema.tables":
+            rows = [("public", "USERS")] if os.path.exists(self.path) else []
+            return spark.createDataFrame(rows, "table_schema string, table_name string")
+        return spark.read.parquet(self.path)
+
+    def _write(self, df, mode):
+        assert mode in ("ignore", "append")
+        df.write.mode(mode).parquet(self.path)
+
+
+def test_unreachable_database_is_not_an_absent_table(spark, tmp_path):
+    table = DatabaseStandIn("public.users", path=str(tmp_path / "users"), jdbc_url="jdbc:none")
+    table.create_if_absent(spark, "user_id BIGINT")
+    assert table.exists(spark)
+    table.reachable = False
+    with pytest.raises(ConnectionError):
+        table.create_if_absent(spark, "user_id BIGINT")
+
+
+def test_database_batch_cut_off_half_way_is_completed(spark, tmp_path):
+    departments = SqlTable("department", path=str(tmp_path / "dept"))
+    departments.replace(spark.createDataFrame([(10, "ten")], DEPTS))
+    table = DatabaseStandIn("users", path=str(tmp_path / "users"), jdbc_url="jdbc:none")
+    table.create_if_absent(spark, USER_TABLE_SCHEMA + ", batch_id BIGINT")
+    t = dt.datetime(2026, 5, 4)
+    batch = spark.createDataFrame([(1, 10, "a", 0, t), (1, 10, "a", 0, t), (2, 10, None, 0, t)], USERS)
+    day = dt.date(1970, 1, 1)
+    table.append(spark.createDataFrame([(1, "a", "ten", day, 5)], table.read(spark).schema))
+    append = UserBatchAppender(departments, table, str(tmp_path / "rejects"))
+    append(batch, 5)
+    append(batch, 5)
+    append(batch, 6)
+    got = sorted((r.batch_id, r.user_id) for r in table.read(spark).collect())
+    assert got == [(5, 1), (5, 1), (5, 2), (6, 1), (6, 1), (6, 2)]
