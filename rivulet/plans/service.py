@@ -3,8 +3,10 @@ answering requests from it, the global kept-word total, the keyed state
 applied from its change log and the per-word counter function.
 
 Each job runs its Structured Streaming query over everything available in
-the data folder, with its checkpoint and published tables under a new run
-folder, and returns the published result.
+the data folder, with its checkpoint and published tables under ``output``,
+and returns the published result. With the ``output`` folder of an earlier run
+it continues there and reads only files that are new; without one it starts
+afresh in a new run folder.
 """
 
 from __future__ import annotations
@@ -19,34 +21,34 @@ from rivulet.sources.tables import read_table
 from rivulet.streaming import counter, state_log, word_counts
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
+def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The count table (word, count) maintained by the checkpointed count stream."""
-    out = run_folder(spark, "word_count")
+    out = output or run_folder(spark, "word_count")
     word_counts.run_word_counts(spark, folder, f"{out}/counts", f"{out}/checkpoint")
     return word_counts.read_counts(spark, f"{out}/counts")
 
 
-def word_query_service(spark: SparkSession, folder: str) -> DataFrame:
+def word_query_service(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count the sentence stream into the published count table, then answer every
     ``words`` request with the summed counts of its words; answers are written
     as a table, one row per request."""
-    out = run_folder(spark, "word_query_service")
+    out = output or run_folder(spark, "word_query_service")
     word_counts.run_word_counts(spark, folder, f"{out}/counts", f"{out}/checkpoint")
     counts = word_counts.read_counts(spark, f"{out}/counts")
     return write_table(word_query_answers(spark, folder, counts), f"{out}/answers")
 
 
-def global_state(spark: SparkSession, folder: str) -> DataFrame:
+def global_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row: the total number of kept words over the sentence stream."""
-    out = run_folder(spark, "global_state")
+    out = output or run_folder(spark, "global_state")
     word_counts.run_kept_total(spark, folder, f"{out}/total", f"{out}/checkpoint")
     return word_counts.read_total(spark, f"{out}/total")
 
 
-def state_scan(spark: SparkSession, folder: str) -> DataFrame:
+def state_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the change log, commit the state once per transaction batch and list
     every key present at the end with its value."""
-    out = run_folder(spark, "state_scan")
+    out = output or run_folder(spark, "state_scan")
     state_log.run_change_log(spark, folder, f"{out}/state", f"{out}/checkpoint")
     return state_log.read_state(spark, f"{out}/state")
 
@@ -61,8 +63,8 @@ USER_STATEFUL_FUNCTION_SQL = """WITH w AS (SELECT DISTINCT ON (msg_id) * FROM wo
 SELECT seq, word, (row_number() OVER (PARTITION BY word ORDER BY seq))::VARCHAR AS count FROM w"""
 
 
-def user_stateful_function(spark: SparkSession, folder: str) -> DataFrame:
+def user_stateful_function(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The per-word counter run over the word stream: (seq, word, count as text)."""
-    out = run_folder(spark, "user_stateful_function")
+    out = output or run_folder(spark, "user_stateful_function")
     counter.run_counter(spark, folder, f"{out}/output", f"{out}/checkpoint")
     return counter.read_output(spark, f"{out}/output")

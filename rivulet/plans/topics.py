@@ -1,6 +1,9 @@
 """Topic jobs over the ``topic_records`` log and ``offset_commits``: consume,
 route, resume, subscribe by pattern, check the log, report lag, count in
-windows, publish, retry with a dead-letter output, merge and join streams."""
+windows, publish, retry with a dead-letter output, merge and join streams.
+
+A consumer that gets the ``output`` folder of an earlier run continues from what
+its group consumed there."""
 
 from __future__ import annotations
 
@@ -33,10 +36,11 @@ RECORD_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, record
                  "record_value string")
 
 
-def consume_topic_report(spark: SparkSession, folder: str, group_id: str = "report-consumer") -> DataFrame:
+def consume_topic_report(spark: SparkSession, folder: str, group_id: str = "report-consumer",
+                         output: str | None = None) -> DataFrame:
     """Consume msg.events from the earliest offset as a stream, each record once,
     writing one text line per record and committing the group's next offsets."""
-    out = run_folder(spark, "consume_topic_report")
+    out = output or run_folder(spark, "consume_topic_report")
     consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
                           topics=[MESSAGES_TOPIC], report=True)
     return consumer.read_consumed(spark, f"{out}/group", RECORD_SCHEMA)
@@ -47,12 +51,12 @@ FROM topic_records WHERE topic = 'msg.events'"""
 
 
 def consume_route_topics(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP,
-                         trigger_seconds: int | None = None) -> DataFrame:
+                         trigger_seconds: int | None = None, output: str | None = None) -> DataFrame:
     """Subscribe to word.counts and msg.events as a stream; word.counts records take
     the route with offsets, the rest the default route. Each route is written to
     its own output with its own columns and the group commits its offsets per
     micro-batch (every ten seconds with ``trigger_seconds=10``)."""
-    out = run_folder(spark, "consume_route_topics")
+    out = output or run_folder(spark, "consume_route_topics")
     consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
                           topics=[COUNTS_TOPIC, MESSAGES_TOPIC], trigger_seconds=trigger_seconds,
                           route_of=lambda records: route_by_topic(records, COUNTS_TOPIC)
@@ -66,14 +70,15 @@ CONSUME_ROUTE_TOPICS_SQL = """SELECT DISTINCT CASE WHEN topic = 'word.counts' TH
 FROM topic_records WHERE topic IN ('word.counts', 'msg.events')"""
 
 
-def topic_resume_offsets(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP) -> DataFrame:
+def topic_resume_offsets(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP,
+                         output: str | None = None) -> DataFrame:
     """Restart the group on msg.events and word.counts from its committed offsets,
     or from the earliest offset where no usable commit exists, consuming as a
     stream that commits the next offset per partition read."""
     log = tl.subscribe(tl.read_log(spark, folder), [MESSAGES_TOPIC, COUNTS_TOPIC])
     commits = read_table(spark, folder, "offset_commits").filter(F.col("group_id") == group_id)
     starts = resume_starts(log, tl.latest_commits(commits))
-    out = run_folder(spark, "topic_resume_offsets")
+    out = output or run_folder(spark, "topic_resume_offsets")
     consumer.run_consumer(spark, folder, f"{out}/group", f"{out}/checkpoint", group_id,
                           topics=[MESSAGES_TOPIC, COUNTS_TOPIC], starts=starts)
     return consumer.read_consumed(spark, f"{out}/group", RECORD_SCHEMA)
@@ -208,15 +213,16 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(published.select(*tl.RECORD_COLUMNS).schema).parquet(f"{out}/log")
 
 
-PUBLISH_BATCH_SIZE = 1000
+PUBLISH_BATCH_SIZE = 1_000_000
 
 
 def publish_word_batches(spark: SparkSession, folder: str,
-                         batch_size: int = PUBLISH_BATCH_SIZE) -> DataFrame:
+                         batch_size: int = PUBLISH_BATCH_SIZE, output: str | None = None) -> DataFrame:
     """Publish each word with its running count as text to word.counts, keyed by
     word, in batches of ``batch_size`` seq-ordered rows. Each batch is written
-    to its own folder of the log with overwrite, so a replayed batch replaces
-    itself instead of being published twice."""
+    to its own folder of the log with overwrite, so a replayed batch, or a second
+    run with the same ``output`` and batch size, replaces itself instead of being
+    published twice."""
     words = distinct_copies(read_table(spark, folder, "word_stream"), "msg_id") \
         .filter(F.col("word").isNotNull()).select("seq", "word")
     counted = running_count(words, ["word"], ["seq"], order_bucket("seq"))
@@ -226,7 +232,7 @@ def publish_word_batches(spark: SparkSession, folder: str,
         "seq", F.col("word").alias("record_key"), count_as_text("count").alias("record_value"),
         F.floor(F.col("seq") / F.lit(batch_size)).cast("bigint").alias("send_batch"))
     published = assign_offsets(records, "seq")
-    out = run_folder(spark, "publish_word_batches")
+    out = output or run_folder(spark, "publish_word_batches")
     tl.write_log_batches(published.select(*tl.RECORD_COLUMNS, "send_batch"), f"{out}/log",
                          "send_batch")
     return spark.read.schema(published.select(*tl.RECORD_COLUMNS).schema).parquet(f"{out}/log")

@@ -1,7 +1,7 @@
 """Exactly-once word counts over the sentence stream.
 
 1. A streaming aggregate keeps, per ``msg_id``, the set of its distinct
-   deliveries, each tagged with the micro-batch time it arrived in. This is
+   deliveries, each tagged with the time of its micro-batch. This is
    the checkpointed state; a replayed batch adds nothing new to a set.
 2. For every message touched by a micro-batch, ``foreachBatch`` compares the
    chosen delivery (earliest emitted_at, then the smallest sentence) before
@@ -37,13 +37,17 @@ COUNT_SCHEMA = "word string, count bigint"
 
 
 def message_deliveries(stream: DataFrame) -> DataFrame:
-    """Streaming (msg_id, deliveries): the distinct deliveries of each message,
+    """Streaming (msg_id, deliveries, now): the distinct deliveries of each message,
     each a struct (ts, missing, sentence, seen) ordered so the smallest is the
-    chosen one; ``seen`` is the time of the micro-batch it arrived in."""
+    chosen one. ``seen`` is the time of the micro-batch it arrived in and ``now``
+    that of the current one, which Spark logs and repeats when it runs a batch
+    again. The times are only tested for equality, so a clock that steps back
+    between batches changes nothing."""
     delivery = F.struct(F.col("emitted_at").alias("ts"), F.col("sentence").isNull().alias("missing"),
                         F.col("sentence").alias("sentence"), F.current_timestamp().alias("seen"))
     tagged = stream.select("msg_id", delivery.alias("delivery"))
-    return tagged.groupBy("msg_id").agg(F.collect_set("delivery").alias("deliveries"))
+    return tagged.groupBy("msg_id").agg(F.collect_set("delivery").alias("deliveries")) \
+        .withColumn("now", F.current_timestamp())
 
 
 def _choice(d: Column) -> Column:
@@ -53,8 +57,7 @@ def _choice(d: Column) -> Column:
 def delivery_deltas(touched: DataFrame) -> DataFrame:
     """(sentence, delta) for the messages touched by one micro-batch: +1 for a
     newly chosen delivery, -1 for the delivery it replaces."""
-    now = F.array_max(F.transform("deliveries", lambda d: d["seen"]))
-    earlier = F.filter("deliveries", lambda d: d["seen"] < now)
+    earlier = F.filter("deliveries", lambda d: d["seen"] != F.col("now"))
     best = _choice(F.array_min("deliveries"))
     prev = F.when(F.size(earlier) > 0, _choice(F.array_min(earlier)))
     choices = touched.select(best.alias("best"), prev.alias("prev"))

@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
-from rivulet.plans import keyvalue, words
+from rivulet.plans import keyvalue, service, topics, words
 from rivulet.streaming import counter, hash_counts, user_batches, word_counts
 from rivulet.sources.sql_tables import SqlTable
 from tests.compare import assert_same_rows
@@ -208,3 +209,34 @@ def test_replayed_table_streams_one_batch_per_trigger(spark, sf001, tmp_path):
     assert all(n <= 3 for _, _, n in seen)
     assert sum(n for _, _, n in seen) == batches.count()
     assert batches.filter(F.col("cycle") == 1).count() == batches.filter(F.col("cycle") == 0).count()
+
+
+def test_replaced_sentence_is_uncounted_when_the_clock_steps_back(spark):
+    touched = spark.sql("""select 'm' as msg_id, timestamp'2024-01-01 10:00:00' as now, array(
+        named_struct('ts', timestamp'2024-01-01 09:00:00', 'missing', false, 'sentence', 'new words',
+                     'seen', timestamp'2024-01-01 10:00:00'),
+        named_struct('ts', timestamp'2024-01-01 09:30:00', 'missing', false, 'sentence', 'old words',
+                     'seen', timestamp'2024-01-01 11:00:00')) as deliveries""")
+    changes = {r.word: r.delta for r in word_counts.word_deltas(touched).collect()}
+    assert changes == {"new": 1, "old": -1, "words": 0}
+
+
+@pytest.mark.parametrize("table, job, expected", [
+    ("sentence_stream", service.word_count, words.WORD_COUNT_SQL),
+    ("sentence_stream", service.global_state, words.GLOBAL_STATE_SQL),
+    ("topic_records", topics.consume_topic_report, topics.CONSUME_TOPIC_REPORT_SQL),
+    ("topic_records", topics.consume_route_topics, topics.CONSUME_ROUTE_TOPICS_SQL),
+])
+def test_second_run_continues_in_the_same_folder(spark, odd, tmp_path, table, job, expected):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for i, part in reversed(list(enumerate(split_table(odd, table, data, 2)))):
+        write_part(data, table, part, i)
+        result = job(spark, data, output=out)
+    assert_same_rows(result, odd, expected)
+
+
+def test_publishing_again_into_the_same_log_adds_nothing(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    once = topics.publish_word_batches(spark, odd, batch_size=100, output=out).collect()
+    again = topics.publish_word_batches(spark, odd, batch_size=100, output=out).collect()
+    assert once and sorted(map(str, again)) == sorted(map(str, once))
