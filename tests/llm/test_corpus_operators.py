@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rivulet.llm import compression_quality, language_codes, length_histogram, line_cleaning, near_duplicates, \
     neighbour_graph, packing, source_mixing, token_files, tokenizing, toxicity
+from rivulet.llm.training_rows import sample_per_class
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, score double, kept string, node long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -221,3 +222,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
         assert [f.name for f in rows.schema] == [f.name for f in docs.schema], name
         assert rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 2").isEmpty()
     assert corpus_pipeline.pack_sequences(spark, rows, str(tmp_path)).count() >= rows.count()
+
+
+def test_sample_per_class_takes_the_first_by_hash(spark):
+    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 'rare', 'common') as label").union(
+        spark.sql("select null, 'rare' union all select 1, null"))
+    got = sample_per_class(rows, "id", "label", 40).orderBy("label", "sample_rank").collect()
+    for label in ("common", "rare"):
+        first = rows.where(f"label = '{label}' and id is not null").orderBy(F.xxhash64("id"), "id").limit(40)
+        assert [r["id"] for r in got if r["label"] == label] == [r["id"] for r in first.collect()]
+    assert [r["sample_rank"] for r in got] == [*range(1, 41)] * 2
