@@ -16,7 +16,7 @@ from rivulet.llm.compression_quality import KEEP_FROM, fit_quality, score_qualit
 from rivulet.llm.line_cleaning import judge_texts
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import pack_documents
-from rivulet.llm.source_mixing import mix_documents
+from rivulet.llm.source_mixing import draw_documents
 from rivulet.llm.texts import read_documents, written
 from rivulet.llm.training_rows import in_fold
 
@@ -64,8 +64,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet their target shares."""
-    return _without(docs, mix_documents(docs).where("not kept"))
+    """Draw documents so that sources, languages and topics meet their target shares;
+    those of rare ones can come more than once."""
+    return draw_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

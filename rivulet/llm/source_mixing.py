@@ -2,8 +2,10 @@
 
 Tokens are summed per cell (source, language, topic). Iterative proportional
 fitting rakes the cell weights until they match the target share of every
-source, language and topic. Each document is then drawn with a probability that
-follows its cell's weight, so the drawn tokens meet the targets.
+source, language and topic. Each document is then drawn at a rate that follows
+its cell's weight, so the drawn tokens meet the targets. A cell that has fewer
+tokens than its weight asks for is repeated: a rate of 2.3 gives two copies of
+each document, and a third of three in ten.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from rivulet.llm.texts import read_documents, written
 
 MARGINS = ("source", "lang", "topic")
 FLATTEN = 0.8               # a target share is proportional to the actual share to this power
-KEEP_TOKENS = 0.8           # share of all tokens that a mix keeps
+KEEP_TOKENS = 0.8           # tokens of a mix, copies included, as a share of all tokens
 PASSES = 12                 # of raking over all margins
 BROADCAST_CELLS = 20_000    # cells up to this number (1 MB) are broadcast to the documents
 
@@ -71,47 +73,61 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataF
     return cells.select(*MARGINS, "tokens", "weight")
 
 
-def draw_probabilities(cells: DataFrame, keep: float = KEEP_TOKENS) -> DataFrame:
-    """``cells`` with ``probability``, proportional to weight per token and 1 at most,
-    scaled so that the expected tokens are the share ``keep`` of all."""
-    ratio = F.col("weight") / F.col("tokens")
-    low, high = 0.0, 1e6
-    for _ in range(4):      # each pass narrows the scale 32-fold
-        scales = [low + (high - low) * i / 32 for i in range(33)] if low else [0.0, *(1e-3 * 2 ** i for i in range(31))]
-        drawn = cells.agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * s)) for s in scales],
-                          F.sum("tokens")).first()
-        if drawn[-1] is None:
-            break
-        at = next((i for i, d in enumerate(drawn[:-1]) if d >= keep * drawn[-1]), len(scales) - 1)
-        low, high = scales[max(0, at - 1)], scales[at]
-    return cells.withColumn("probability", F.least(F.lit(1.0), ratio * high))
+def draw_rates(cells: DataFrame, keep: float = KEEP_TOKENS) -> DataFrame:
+    """``cells`` with ``rate``, the expected copies of each document: proportional to
+    weight per token, so that the expected tokens are the share ``keep`` of all."""
+    tokens, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = keep * tokens / weight if weight else 0.0
+    return cells.withColumn("rate", F.col("weight") / F.col("tokens") * scale)
+
+
+def _keys(doc_id: str, text: str, source: str, lang: str) -> list[Column]:
+    """The cell of a document, its tokens, and the ``unit`` in [0, 1) that decides its draw."""
+    key, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
+    draw = F.xxhash64(F.lit("mix"), key, F.when(key.isNull(), body))
+    return [F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("(none)")).alias("source"),
+            F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("(none)")).alias("lang"),
+            F.coalesce(topic_of(body), F.lit("general")).alias("topic"),
+            token_estimate(body).alias("tokens"),
+            (F.pmod(draw, F.lit(1 << 30)) / float(1 << 30)).alias("unit")]
+
+
+def _with_copies(rows: DataFrame, targets: dict[str, DataFrame] | None, keep: float) -> DataFrame:
+    """``rows``, which have the columns of ``_keys``, with ``rate`` and ``copies``."""
+    cells = written(draw_rates(rake(
+        rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets), keep), "mixing")
+    small = cells.select(*MARGINS, "rate")
+    if cells.count() <= BROADCAST_CELLS:
+        small = F.broadcast(small)
+    whole = F.floor("rate")
+    copies = whole + (F.col("unit") < F.col("rate") - whole).cast("int")
+    return rows.join(small, list(MARGINS)).withColumn("copies", copies.cast("int"))
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                   lang: str = "lang", targets: dict[str, DataFrame] | None = None,
                   keep: float = KEEP_TOKENS) -> DataFrame:
-    """(doc_id, source, lang, topic, tokens, probability, kept) for every row of ``docs``.
+    """(doc_id, source, lang, topic, tokens, rate, copies, kept) for every row of ``docs``.
 
+    The mix has ``copies`` of the document; ``kept`` tells whether there are any.
     The draw depends on the id alone, so a rerun draws the same documents and
-    repeated rows share their fate. A null source or language is a value of its
-    own, ``(none)``. A null text has one token. Other columns are ignored, and an
-    empty table gives an empty result.
+    repeated rows of a cell share their fate; without an id it depends on the
+    text. A null source or language is a value of its own, ``(none)``. A null text
+    has one token. Other columns are ignored, and an empty table gives an empty
+    result.
     """
-    rows = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"),
-        F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("(none)")).alias("source"),
-        F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("(none)")).alias("lang"),
-        F.coalesce(topic_of(F.col(f"`{text}`")), F.lit("general")).alias("topic"),
-        token_estimate(F.col(f"`{text}`")).alias("tokens"))
-    rows = written(rows, "mixing")
-    cells = written(draw_probabilities(rake(
-        rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets), keep), "mixing")
-    small = cells.select(*MARGINS, "probability")
-    if cells.count() <= BROADCAST_CELLS:
-        small = F.broadcast(small)
-    unit = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(small, list(MARGINS)).select(
-        "doc_id", *MARGINS, "tokens", "probability", (unit < F.col("probability")).alias("kept"))
+    rows = written(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), *_keys(doc_id, text, source, lang)), "mixing")
+    return _with_copies(rows, targets, keep).select(
+        "doc_id", *MARGINS, "tokens", "rate", "copies", (F.col("copies") > 0).alias("kept"))
+
+
+def draw_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                   lang: str = "lang", targets: dict[str, DataFrame] | None = None,
+                   keep: float = KEEP_TOKENS) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all its columns, as often as ``mix_documents`` says."""
+    rows = docs.select(F.struct("*").alias("row"), *_keys(doc_id, text, source, lang))
+    return _with_copies(rows, targets, keep).select(
+        "row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,6 +195,20 @@ def test_raked_weights_meet_the_targets(spark):
         assert abs(raked[raked[margin] == value].weight.sum() / raked.weight.sum() - share) < 0.01
 
 
+def test_drawn_tokens_meet_the_targets(spark):
+    rows = [(i, prose(i), "en", "rare" if i % 10 == 0 else "common") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {"source": spark.createDataFrame([("rare", 0.5), ("common", 0.5)], "value string, share double")}
+    mix = source_mixing.mix_documents(docs, targets=targets).toPandas()
+    drawn = (mix.tokens * mix.copies).groupby(mix.source).sum()
+    assert abs(drawn["rare"] / drawn.sum() - 0.5) < 0.02
+    assert abs(drawn.sum() / mix.tokens.sum() - source_mixing.KEEP_TOKENS) < 0.02
+    found = source_mixing.draw_documents(docs, targets=targets)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()} == {
+        i: n for i, n in zip(mix.doc_id, mix.copies) if n}
+
+
 def test_line_rules():
     assert line_cleaning.line_fails("Home | About | Contact | Help")
     assert line_cleaning.line_fails("This site uses cookies to work better.")
