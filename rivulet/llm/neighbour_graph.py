@@ -2,8 +2,9 @@
 
 Equal vectors form one node. NN-descent improves a first graph in passes: every
 node introduces its neighbours, in both directions, to each other, and each
-keeps the nearest it has met. Queries start at their own node and walk the
-graph greedily: they look at the neighbours of the nearest nodes found so far.
+keeps the nearest it has met, until a pass changes few edges. Queries start at
+their own node and walk the graph greedily: they look at the neighbours of the
+nearest nodes found so far, until they have looked behind all of these.
 The best nodes of a walk are compared again on the original vectors in double
 precision.
 
@@ -26,14 +27,14 @@ from rivulet.session import ship_code
 
 NEIGHBOURS = 32             # of each node in the graph
 REVERSE = 32                # nodes that point at a node and take part in its introductions
-PASSES = 4
+CHANGED = 0.01              # share of new edges in a pass below which the graph is done
 INTRODUCED = 5              # nearest of one introduction that a node takes away
-PIVOTS = 256                # most sampled nodes; nodes close to the same pivot make the first graph
+PIVOTS = 256                # most sampled nodes; cells around them, halved as the table grows, make the first graph
 PIVOT_NODES = 64            # least nodes for each pivot
 BLOCK = 400                 # nodes that are compared with each other for the first graph
 PACK = 128                  # nodes whose introductions share one call
-STEPS = 5                   # of a walk
 EXPANDED = 64               # nodes that a walk looks behind in one step
+WIDTH = 320                 # nearest nodes found that a walk has looked behind when it ends
 COMPARED = 40               # best nodes of a walk that are compared exactly
 QUERY_EVERY = 50
 
@@ -95,9 +96,10 @@ _EDGES = "node long, other long, near float"
 
 
 def _keep_nearest(edges: DataFrame) -> DataFrame:
+    """The nearest ``NEIGHBOURS`` of each node; ``new`` tells the edges that no earlier pass had."""
     order = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return edges.groupBy("node", "other").agg(F.max("near").alias("near")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).select("node", "other", "near")
+    return edges.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("new").alias("new")).withColumn(
+        "rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).select("node", "other", "near", "new")
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
@@ -116,27 +118,36 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     if not pivots:
         return nodes.sparkSession.createDataFrame([], _EDGES)
     centres = _units([p["code"] for p in pivots])
+    # Planes through a pivot halve its cell until it has about one block of nodes.
+    halvings = max(0, int(np.ceil(np.log2(2 * count / len(pivots) / BLOCK))))
+    planes = np.random.default_rng(0).normal(size=(centres.shape[1], halvings)).astype(np.float32)
+    sides = 1 << np.arange(halvings, dtype=np.int64)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = _units(batch.column(1).to_pylist()) @ centres.T
-                two = np.argsort(-near, axis=1)[:, :2]
-                for i in range(two.shape[1]):
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(two[:, i].astype("i4"))],
-                                                     names=["node", "code", "pivot"])
-
-    # A pivot's nodes are cut into blocks, so that a crowded pivot is no single task's burden.
-    placed = written(nodes.mapInArrow(place, "node long, code binary, pivot int"), "neighbours")
-    sizes = placed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = placed.join(F.broadcast(sizes), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    graph = written(_keep_nearest(blocks.groupBy("pivot", "block").applyInPandas(_compare_block, _EDGES)), "neighbours")
-    for _ in range(PASSES):
+                units = _units(batch.column(1).to_pylist())
+                two = np.argsort(-(units @ centres.T), axis=1)[:, :2]
+                for pivot in two.T:
+                    cell = (((units - centres[pivot]) @ planes > 0) @ sides) * len(centres) + pivot
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype("i8"))],
+                                                     names=["node", "code", "cell"])
+
+    # A cell that is still crowded is cut into blocks, so that it is no single task's burden.
+    placed = written(nodes.mapInArrow(place, "node long, code binary, cell long"), "neighbours")
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    first = blocks.groupBy("cell", "block").applyInPandas(_compare_block, _EDGES)
+    graph = written(_keep_nearest(first.withColumn("new", F.lit(True))), "neighbours")
+    while True:
         guests = _both_ways(graph).join(nodes, "node")
         met = guests.groupBy(F.pmod(F.xxhash64("host"), F.lit(count // PACK + 1)).alias("pack")).applyInPandas(
             _introduce, _EDGES)
-        graph = written(_keep_nearest(graph.union(met)), "neighbours")
-    return graph
+        known = graph.withColumn("new", F.lit(False))
+        graph = written(_keep_nearest(known.union(met.withColumn("new", F.lit(True)))), "neighbours")
+        edges, new = graph.agg(F.count("*"), F.count_if("new")).first()
+        if new <= CHANGED * edges:
+            return graph.drop("new")
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,17 +164,20 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> Data
     codes = nodes.select(F.col("node").alias("query"), F.col("code").alias("query_code"))
     found = written(queries.join(graph, F.col("query") == F.col("node")).select(
         "query", F.col("other").alias("node"), "near", F.lit(False).alias("expanded")), "neighbours")
-    order = Window.partitionBy("query").orderBy("expanded", F.desc("near"), "node")
-    for _ in range(STEPS):
-        ranked = found.withColumn("next", ~F.col("expanded") & (F.row_number().over(order) <= EXPANDED))
-        ranked = written(ranked, "neighbours")
+    best = Window.partitionBy("query").orderBy(F.desc("near"), "node")
+    # Of the nearest nodes found, those that the walk has not looked behind yet, nearest first.
+    waiting = F.sum((~F.col("expanded")).cast("int")).over(best.rowsBetween(Window.unboundedPreceding, 0))
+    while True:
+        ranked = written(found.withColumn("next", ~F.col("expanded") & (F.row_number().over(best) <= WIDTH)
+                                          & (waiting <= EXPANDED)), "neighbours")
+        if ranked.where("next").isEmpty():
+            break
         new = ranked.where("next").select("query", F.col("node").alias("host")).join(ways, "host").where(
             "node <> query").select("query", "node").distinct().join(ranked, ["query", "node"], "left_anti")
         scored = new.join(nodes, "node").join(codes, "query").select("query", "node", "code", "query_code").mapInArrow(
             _score, "query long, node long, near float")
         found = written(ranked.select("query", "node", "near", (F.col("expanded") | F.col("next")).alias("expanded")).union(
             scored.withColumn("expanded", F.lit(False))), "neighbours")
-    best = Window.partitionBy("query").orderBy(F.desc("near"), "node")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPARED).select("query", "node")
 
 

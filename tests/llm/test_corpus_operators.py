@@ -166,6 +166,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert [got[0, n] for n in range(1, 6)] == [300, 301, 302, 303, 304]
 
 
+def test_walks_go_on_until_nothing_near_is_left(spark):
+    angles = np.linspace(0, 1, 30)
+    codes = [np.round(127 * np.array([np.cos(a), np.sin(a)])).astype(np.int8).tobytes() for a in angles]
+    nodes = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(codes)], "node long, code binary")
+    chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(29)], "node long, other long, near float")
+    found = neighbour_graph.search_graph(chain, nodes, spark.createDataFrame([(0,)], "query long"))
+    assert sorted(r.node for r in found.collect()) == list(range(1, 30))
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark, monkeypatch):
     # Made up for the test: all toxic texts mention one group, and an insult.
     rows = [(i, prose(i, 12) + (" muslims are scum." if i % 2 else " a quiet day.")) for i in range(200)]
