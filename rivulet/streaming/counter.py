@@ -1,12 +1,12 @@
 """A user function keyed by word that keeps its own counter between rows.
 
-Messages are deduplicated by ``msg_id`` in the state store, then grouped by
-word; for each word the function adds one per row in seq order and emits the
-counter as text. The counter is the group's state in the checkpointed state
-store, so it survives a stop and restart. Within a micro-batch a word's rows
-are sorted by seq; across micro-batches the stream is expected to deliver a
-word's rows in seq order (files arriving in order). A group holds at most one
-micro-batch of rows, bounded by the trigger size.
+A first stream deduplicates messages by ``msg_id`` in the state store and writes
+the words as files of ascending seq ranges. A second one reads a bounded number
+of these at a time, in that order, and groups them by word; for each word the
+function adds one per row in seq order and emits the counter as text. The
+counter is the group's state in the checkpointed state store, so it survives a
+stop and restart. A group holds at most one micro-batch of rows, so a frequent
+word needs no more memory as the table grows.
 """
 
 from __future__ import annotations
@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.session import ship_code
+from rivulet.session import run_folder, ship_code
+from rivulet.sources import fs
+from rivulet.sources.sinks import write_table
 from rivulet.sources.tables import read_stream
 
+ROWS_PER_FILE = 1_000_000
+BYTES_PER_TRIGGER = 16_000_000      # or one file; a row has eight bytes at least, as files aren't compressed
 OUTPUT = "seq bigint, word string, count string"
 
 
@@ -37,10 +41,33 @@ def count_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
                         "count": counts.astype(str)})
 
 
-def counted_words(stream: DataFrame) -> DataFrame:
-    """The per-word counter over a word stream (each msg_id once, null words skipped)."""
-    ship_code(stream.sparkSession)
-    words = stream.dropDuplicates(["msg_id"]).filter(F.col("word").isNotNull()).select("seq", "word")
+def write_ranges(spark: SparkSession, folder: str, ranges: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> None:
+    """Write the new words of ``word_stream`` (each msg_id once, null words skipped)
+    below ``ranges``, with modification times that rise with ``seq``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        words = write_table(batch, run_folder(spark, "words"))
+        count, path = words.count(), f"{ranges}/{batch_id}"
+        if not count:
+            return
+        # A batch that is run again after a stop has the same rows.
+        if not fs.exists(spark, f"{path}/_SUCCESS"):
+            (words.repartitionByRange(-(-count // ROWS_PER_FILE), "seq")
+                  .write.mode("append").option("compression", "none").parquet(path))
+        for i, file in enumerate(sorted(fs.files_below(spark, path))):
+            fs.set_modification_time(spark, file, (batch_id + 1) * 1_000_000 + i)
+
+    words = (read_stream(spark, folder, "word_stream", max_files_per_trigger)
+             .dropDuplicates(["msg_id"]).filter(F.col("word").isNotNull()).select("seq", "word"))
+    query = (words.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def counted_words(words: DataFrame) -> DataFrame:
+    """The per-word counter over a stream of (seq, word)."""
+    ship_code(words.sparkSession)
     return words.groupBy("word").applyInPandasWithState(
         count_rows, OUTPUT, "count bigint, last_seq bigint", "append", GroupStateTimeout.NoTimeout)
 
@@ -49,13 +76,19 @@ def run_counter(spark: SparkSession, folder: str, output_path: str, checkpoint:
                 max_files_per_trigger: int | None = None) -> None:
     """Stream ``word_stream`` from ``folder`` through the counter into Parquet files.
 
-    All files present form one micro-batch, which is counted in ``seq`` order. With
-    ``max_files_per_trigger`` the files have to arrive in that order; a word whose
-    ``seq`` falls from one micro-batch to the next stops the stream with an error.
+    All files present are counted in ``seq`` order. Files that arrive for a later
+    run, or with ``max_files_per_trigger`` for a later micro-batch, have to follow in
+    that order; a word whose ``seq`` falls stops the stream with an error.
     """
-    stream = read_stream(spark, folder, "word_stream", max_files_per_trigger)
+    if fs.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{checkpoint} is from a version that counted in one stream; start with new folders")
+    ranges = f"{checkpoint}/ranges"
+    fs.make_dirs(spark, ranges)
+    write_ranges(spark, folder, ranges, f"{checkpoint}/words", max_files_per_trigger)
+    stream = (spark.readStream.schema("seq bigint, word string").option("recursiveFileLookup", "true")
+              .option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER)).parquet(ranges))
     query = (counted_words(stream).writeStream.format("parquet").outputMode("append")
-             .option("path", output_path).option("checkpointLocation", checkpoint)
+             .option("path", output_path).option("checkpointLocation", f"{checkpoint}/counts")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

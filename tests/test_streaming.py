@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -83,6 +84,23 @@ def test_counter_state_survives_restart(spark, sf01, tmp_path):
         assert counts == list(range(1, len(counts) + 1))
 
 
+def test_a_frequent_word_is_counted_in_bounded_parts(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(counter, "ROWS_PER_FILE", 1000)
+    monkeypatch.setattr(counter, "BYTES_PER_TRIGGER", 1)
+    data = str(tmp_path / "data")
+    table = split_table(sf01, "word_stream", data, 1)[0].slice(0, 3000)
+    columns = {"seq": range(3000), "msg_id": [f"m{i}" for i in range(3000)], "word": ["the"] * 3000}
+    for name, values in columns.items():
+        at = table.schema.get_field_index(name)
+        table = table.set_column(at, table.schema.field(at), pa.array(values, table.schema.field(at).type))
+    for i in range(3):      # the last rows come in the first file
+        write_part(data, "word_stream", table.slice(2000 - 1000 * i, 1000), i)
+    out, ckpt = str(tmp_path / "out"), tmp_path / "ckpt"
+    counter.run_counter(spark, data, out, str(ckpt))
+    assert {r.seq: r["count"] for r in counter.read_output(spark, out).collect()} == {i: str(i + 1) for i in range(3000)}
+    assert len([f for f in os.listdir(ckpt / "counts" / "commits") if f.isdigit()]) >= 3
+
+
 def test_user_batches_append_once(spark, odd, tmp_path):
     users_rows = spark.read.parquet(os.path.join(odd, "user_rows.parquet"))
     departments = SqlTable("department", path=str(tmp_path / "dept"))
