@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
 
@@ -19,6 +20,11 @@ _CLOSING = (".", ",", "!", "?", ";", ":")
 _UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|[\x00\x1f]")
 
 
+def _one_word(text: str) -> bool:
+    """Whether a text is letters alone, also in the lower-case form that a tokenizer may cut."""
+    return text.isalpha() and (text.isascii() or unicodedata.normalize("NFC", text).lower().isalpha())
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of words."""
 
@@ -60,9 +66,9 @@ class TextEncoder:
         for piece in pieces:
             text = piece.decode() if self._by_word else piece
             letters = text if self._by_word else text[1:] if text[0] == " " else ""
-            if letters.isalpha():
+            if _one_word(letters):
                 words.add(piece)
-            elif letters[-1:] in _CLOSING and letters[:-1].isalpha():
+            elif letters[-1:] in _CLOSING and _one_word(letters[:-1]):
                 marked.append(piece)
                 if piece[:-1] not in known:
                     words.add(piece[:-1])
@@ -78,12 +84,16 @@ class TextEncoder:
     def _keep(self, pieces: list, between: str) -> None:
         if not pieces:
             return
-        ids = self._ids(between.join([p.decode() for p in pieces] if self._by_word else pieces))
+        texts = [p.decode() for p in pieces] if self._by_word else pieces
+        ids = self._ids(between.join(texts))
         if between == self._between:
             ends, gap = np.flatnonzero(ids == self._mark[0]), 1
         else:
             ends, gap = np.flatnonzero(self._edge[ids]), 0
             ends = ends[:-1] + 1 if self._by_word else ends[1:]
+        if len(ends) != len(pieces) - 1:  # the tokenizer cuts one of the pieces itself
+            self._known.update((p, self._ids(t).tobytes()) for p, t in zip(pieces, texts))
+            return
         data, start = ids.tobytes(), 0
         for piece, end in zip(pieces, [*(4 * ends).tolist(), len(data)], strict=True):
             self._known[piece] = data[start:end]
@@ -111,9 +121,14 @@ class TextEncoder:
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of the file ``name`` in ``folder`` (or in TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def encoder(name: str, folder: str | None = None) -> TextEncoder:
-    """This worker's encoder for the file ``name`` in ``folder`` (or in TOKENIZER_DIR)."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    """This worker's encoder for a tokenizer file."""
+    path = tokenizer_file(name, folder)
     if path not in _ENCODERS:
         _ENCODERS[path] = TextEncoder(path)
     return _ENCODERS[path]

@@ -255,3 +255,17 @@ def test_sample_per_class_takes_the_first_by_hash(spark):
         first = rows.where(f"label = '{label}' and id is not null").orderBy(F.xxhash64("id"), "id").limit(40)
         assert [r["id"] for r in got if r["label"] == label] == [r["id"] for r in first.collect()]
     assert [r["sample_rank"] for r in got] == [*range(1, 41)] * 2
+
+
+@pytest.mark.parametrize("name", [tokenizing.WORD_BPE, tokenizing.BYTE_BPE])
+def test_ids_of_any_characters_are_those_of_the_tokenizer(name):
+    """Letters that change their length in lower case, combining marks, ligatures and unknown letters."""
+    draw = random.Random(3)
+    odd = "aàİIıßﬁǅ́क़क़가가🙂日Աŉª²ᾳ.,!?'-_ \n\t<|>   "
+    texts = ["We flew to İstanbul in May.", "İ", "İstanbul. İİ, a"] + [
+        "".join(draw.choice(odd) if draw.random() < 0.8 else chr(draw.randrange(32, 0xD7FF)) for _ in range(draw.randrange(1, 14)))
+        for _ in range(5000)]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    encode = tokenizing.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode
+    assert [np.frombuffer(x, "<u4").tolist() for start in range(0, len(texts), 100) for x in encode(texts[start:start + 100])] == want
