@@ -23,12 +23,20 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for at in range(0, len(batch), rows or max(1, len(batch))):
+            yield batch.slice(at, rows)
+
+
 def add_text_columns(df: DataFrame, text: str, start: Callable[[], Compute],
-                     new: StructType) -> DataFrame:
+                     new: StructType, rows: int | None = None) -> DataFrame:
     """``df`` with the columns ``new``, computed from the column ``text``.
 
-    ``start`` runs once per task and returns the function for the batches. A
-    column of ``df`` that has the name of a new one is replaced.
+    ``start`` runs once per task and returns the function for the batches, which
+    have at most ``rows`` rows if that is given. A column of ``df`` that has the
+    name of a new one is replaced.
     """
     ship_code(df.sparkSession)
     taken = {field.name.lower() for field in new}
@@ -41,7 +49,7 @@ def add_text_columns(df: DataFrame, text: str, start: Callable[[], Compute],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in in_slices(batches, rows):
             columns = compute(batch.column(at).to_pylist())
             arrays = [c if isinstance(c, pa.Array) else pa.array(c, type=kind)
                       for c, kind in zip(columns, kinds)]

@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tiktoken import Encoding
 
-from rivulet.llm.texts import add_text_columns, read_documents, written
+from rivulet.llm.texts import add_text_columns, in_slices, read_documents, written
 from rivulet.llm.tokenizing import BYTE_BPE, tokenizer_file
 
 PIECE_BPE = "piece_bpe_32k.model"
 SENT_PAIRS = 1_000_000      # 17 MB
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000      # about 50 MB
+ROWS = 500                  # documents that a task holds the links of at once
+HELD_PAIRS = 200_000        # distinct pairs that a task adds up before it passes them on
 PART = 500_000              # characters of a long text that are aligned at once
 
 _BETWEEN_WORDS = re.compile(r"(?<=[a-zA-Z,.]) (?=[a-zA-Z])")
@@ -168,6 +170,12 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _pair_codes(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> np.ndarray:
+    if size_a * size_b > 2 ** 32:
+        raise ValueError("the two vocabularies have more pairs of ids than 32 bits can number")
+    return a * np.uint32(size_b) + b
+
+
 class _Aligner:
     def __init__(self, folder: str | None):
         self.pieces = PieceEncoder(tokenizer_file(PIECE_BPE, folder))
@@ -198,7 +206,7 @@ class _Aligner:
         shown = np.empty(len(a) + len(b), dtype=object)
         shown[np.arange(len(a)) + before_b[np.cumsum(last_a) - last_a]] = self.shown_a[a + len(self.size_a) * last_a]
         shown[np.arange(len(b)) + upto_a[np.cumsum(last_b) - last_b]] = self.shown_b[b + len(self.size_b) * last_b]
-        return len(upto_a), "".join(shown.tolist()), a[link_a].astype("<i8") * len(self.size_b) + b[link_b]
+        return len(upto_a), "".join(shown.tolist()), _pair_codes(a[link_a], b[link_b], len(self.size_a), len(self.size_b))
 
     def __call__(self, texts: list[str | None]) -> list[list]:
         return [list(column) for column in zip(*map(self.describe, texts))] or [[]] * 6
@@ -223,13 +231,19 @@ _ALIGNED = StructType([*[StructField(c, LongType()) for c in _COUNTS],
 def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All codes of a column of links, and where each row's end."""
     rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), dtype="<i8"), np.cumsum([0, *(len(r) // 8 for r in rows)])
+    return np.frombuffer(b"".join(rows), dtype="<u4"), np.cumsum([0, *(len(r) // 4 for r in rows)])
 
 
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    pairs, links = np.empty(0, dtype="i8"), np.empty(0, dtype="i8")
+    for batch in in_slices(batches, ROWS):
         codes, counts = np.unique(_codes(batch.column(0))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["pair", "links"])
+        pairs, at = np.unique(np.concatenate([pairs, codes.astype("i8")]), return_inverse=True)
+        links = np.bincount(at, np.concatenate([links, counts])).astype("i8")
+        if len(pairs) > HELD_PAIRS:
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], names=["pair", "links"])
+            pairs, links = pairs[:0], links[:0]
+    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], names=["pair", "links"])
 
 
 def count_pairs(aligned: DataFrame, size_b: int) -> DataFrame:
@@ -269,7 +283,7 @@ def align_tokenizers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     spark = docs.sparkSession
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                          F.monotonically_increasing_id().alias("row"))
-    aligned = written(add_text_columns(source, "text", lambda: _Aligner(tokenizer_folder), _ALIGNED).drop("text"),
+    aligned = written(add_text_columns(source, "text", lambda: _Aligner(tokenizer_folder), _ALIGNED, ROWS).drop("text"),
                       "token-alignment")
     size_b = len(PieceEncoder(tokenizer_file(PIECE_BPE, tokenizer_folder)).tokens)
     pairs = written(count_pairs(aligned, size_b), "token-alignment")
@@ -279,14 +293,14 @@ def align_tokenizers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, links, best = known.value
-        for batch in batches:
+        for batch in in_slices(batches, ROWS):
             codes, ends = _codes(batch.column("links"))
             at = np.searchsorted(pair, codes)
             found = np.append(pair, -1)[at] == codes
             sums = [np.concatenate([[0], np.cumsum(np.append(values, 0)[at] * found)]).astype("i8") for values in (best, links)]
             left = np.concatenate([[0], np.cumsum(~found)])[ends]
             arrays = [pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums]
-            rare = pa.ListArray.from_arrays(pa.array(left.astype("i4")), pa.array(codes[~found]))
+            rare = pa.ListArray.from_arrays(pa.array(left.astype("i4")), pa.array(codes[~found].astype("i8")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays, rare],
                                              names=[*batch.schema.names[:-1], "n_best", "count_sum", "rare"])
 
