@@ -1,5 +1,5 @@
-"""Running user code: table functions, filters, flat maps, combiners and
-ordered reducers.
+"""Running user code: table functions, filters, flat maps, combiners, ordered
+reducers and aggregators over sorted groups.
 
 Built-in column expressions remain the fast path; these operators exist for
 logic that has to be Python. All of them move data as Arrow batches, never
@@ -11,13 +11,16 @@ one row per call across the JVM boundary, and none collects a whole group:
 * a combiner is folded per Arrow batch on the map side, then the partial
   values (one per key and batch) are folded again after the shuffle;
 * an ordered reducer folds each batch's rows in order per key and then folds
-  the partial states of a key in the order of their first position.
+  the partial states of a key in the order of their first position;
+* an aggregator reads each sorted group as an iterator and emits any number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -127,6 +130,32 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner, out:
     return partials.groupBy(*keys).agg(final(F.col("_v")).alias(out))
 
 
+SortedGroup = Callable[[Any, Iterator[tuple]], Iterator[tuple]]
+
+
+def aggregate_sorted(df: DataFrame, key: str, order: Sequence[str], fn: SortedGroup, schema: str,
+                     rows_per_batch: int = 10_000) -> DataFrame:
+    """Run the user aggregator ``fn(key, rows)`` over each group of equal ``key`` values.
+
+    ``rows`` yields the group's other columns as tuples, in ``order``; ``fn`` yields any
+    number of tuples of ``schema``. Spark sorts the groups on disk where needed and
+    both sides are iterators, so memory doesn't grow with a group. A group stays in
+    one task, as its order demands.
+    """
+    ship_code(df.sparkSession)
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        found = (out for value, group in groupby(rows, key=itemgetter(0))
+                 for out in fn(value, (row[1:] for row in group)))
+        while part := list(islice(found, rows_per_batch)):
+            yield pd.DataFrame(part, columns=names)
+
+    ordered = df.select(key, *[c for c in df.columns if c != key]).repartition(key).sortWithinPartitions(key, *order)
+    return ordered.mapInPandas(run, schema)
+
+
 @dataclass
 class OrderedReducer:
     """A user reducer folding a group's rows in order, starting from nothing.

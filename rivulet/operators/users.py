@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.values import millis_to_date
+from rivulet.functions.values import millis_to_date, utc_day
+from rivulet.operators.running import max_before
 from rivulet.sources.sql_tables import too_long
 
 USER_TABLE_SCHEMA = "user_id BIGINT, user_name STRING, dept_name STRING, create_date DATE"
@@ -39,6 +40,31 @@ def latest_rows(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(winner).select("user_id", "_w.*")
 
 
+def department_names(departments: DataFrame) -> DataFrame:
+    """(dept_id, dept_name): the smallest non-null name of each department."""
+    return departments.where("dept_id is not null").groupBy("dept_id").agg(F.min("dept_name").alias("dept_name"))
+
+
+def department_periods(users: DataFrame) -> DataFrame:
+    """(user_id, dept_id, valid_from, valid_to): the unbroken runs of equal dept_id
+    (null equal to null) in each user's rows by emitted_at; the last one has no end.
+
+    Rows at the same time count as one, with their greatest dept_id. The row before
+    and the period after are looked up day by day, so a user with very many rows is
+    spread over as many tasks as days.
+    """
+    rows = users.where("user_id is not null and emitted_at is not null").groupBy("user_id", "emitted_at").agg(
+        F.max("dept_id").alias("dept_id")).withColumn("seen", F.struct("emitted_at", "dept_id"))
+    day = F.unix_date(utc_day("emitted_at")).cast("bigint")
+    before = max_before(rows, ["user_id"], ["emitted_at"], day, "seen", "before")
+    starts = before.where(F.col("before").isNull() | ~F.col("before.dept_id").eqNullSafe(F.col("dept_id"))).select(
+        "user_id", "dept_id", "emitted_at", (-F.unix_micros("emitted_at")).alias("back"))
+    # Seen backwards, the next start is the greatest one before.
+    ended = max_before(starts, ["user_id"], ["back"], -day, "back", "next")
+    return ended.select("user_id", "dept_id", F.col("emitted_at").alias("valid_from"),
+                        F.timestamp_micros(-F.col("next")).alias("valid_to"))
+
+
 def latest_users(users: DataFrame, departments: DataFrame) -> DataFrame:
     """The latest row of each user, with its department's smallest non-null name
     and its create_date as a UTC date."""

@@ -283,3 +283,31 @@ SELECT seq, word FROM words WHERE word IN
   (SELECT field FROM kv_snapshot WHERE key_name = 'topWords' AND kind = 'zset')"""
 
 
+
+
+def count_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the counts stored in the hash wordCount against a recount of the word stream.
+
+    One row per word on either side: (word, stored, counted, status), where status is
+    ``missing`` (not stored), ``invalid`` (not a number), ``equal`` or ``different``. A
+    stored null reads as 0. The store is only read."""
+    stored = kv.hash_table(_store(spark, folder), WORD_COUNT_HASH).where("field is not null").distinct()
+    stored = stored.select(F.col("field").alias("word"), F.col("value").alias("stored"), F.lit(True).alias("known"))
+    counts = word_count(distinct_words(spark, folder).select("msg_id", "word"), count="counted")
+    counted = F.coalesce("counted", F.lit(0).cast("bigint"))
+    number = count_or_zero("stored")
+    status = (F.when(F.col("known").isNull(), "missing").when(number.isNull(), "invalid")
+               .when(number == counted, "equal").otherwise("different"))
+    return stored.join(counts, "word", "full").select("word", "stored", counted.alias("counted"), status.alias("status"))
+
+
+COUNT_STORE_AUDIT_SQL = f"""WITH {_DISTINCT_WORDS_SQL},
+counts AS (SELECT word, count(*) AS n FROM words WHERE word IS NOT NULL GROUP BY word),
+stored AS (SELECT DISTINCT field, value, true AS known FROM kv_snapshot
+           WHERE key_name = 'wordCount' AND kind = 'hash' AND field IS NOT NULL),
+both_sides AS (SELECT coalesce(field, word) AS word, value AS stored, coalesce(n, 0) AS counted, known,
+                 CASE WHEN value IS NULL THEN 0 WHEN regexp_matches(value, '^ *[+-]?[0-9]+ *$')
+                           AND NOT contains(value, chr(10)) THEN TRY_CAST(trim(value) AS BIGINT) END AS number
+          FROM stored FULL JOIN counts ON field = word)
+SELECT word, stored, counted, CASE WHEN known IS NULL THEN 'missing' WHEN number IS NULL THEN 'invalid'
+       WHEN number = counted THEN 'equal' ELSE 'different' END AS status FROM both_sides"""

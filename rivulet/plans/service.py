@@ -18,7 +18,7 @@ from rivulet.plans.state import state_lookup_answers
 from rivulet.session import run_folder
 from rivulet.sources.sinks import write_table
 from rivulet.sources.tables import read_table
-from rivulet.streaming import counter, state_log, word_counts
+from rivulet.streaming import counter, request_answers, state_log, word_counts
 
 
 def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -38,6 +38,16 @@ def word_query_service(spark: SparkSession, folder: str, output: str | None = No
     return write_table(word_query_answers(spark, folder, counts), f"{out}/answers")
 
 
+def request_sum_as_of(spark: SparkSession, folder: str, output: str | None = None,
+                      ended: bool = True) -> DataFrame:
+    """Each ``words`` call answered while the count stream runs, from the counts as they
+    stood when it arrived. Unless the stream has ``ended``, calls of its last
+    three hours still wait for late messages and are answered by a later run."""
+    out = output or run_folder(spark, "request_sum_as_of")
+    request_answers.run_request_answers(spark, folder, out, ended)
+    return request_answers.read_answers(spark, folder, out)
+
+
 def global_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row: the total number of kept words over the sentence stream."""
     out = output or run_folder(spark, "global_state")

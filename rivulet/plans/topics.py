@@ -20,7 +20,7 @@ from rivulet.session import run_folder
 from rivulet.sources import topic_log as tl
 from rivulet.sources.sinks import write_table
 from rivulet.sources.tables import read_table
-from rivulet.streaming import consumer, joins, topic_windows
+from rivulet.streaming import consumer, joins, timed_commits, topic_windows
 
 MESSAGES_TOPIC = "msg.events"
 COUNTS_TOPIC = "word.counts"
@@ -70,6 +70,21 @@ CONSUME_ROUTE_TOPICS_SQL = """SELECT DISTINCT CASE WHEN topic = 'word.counts' TH
 FROM topic_records WHERE topic IN ('word.counts', 'msg.events')"""
 
 
+def timed_offset_commits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The log of a consumer that commits every ten seconds of arrival time: (topic,
+    kafka_partition, committed_at, committed_offset, records)."""
+    out = output or run_folder(spark, "timed_offset_commits")
+    timed_commits.run_timed_commits(spark, folder, f"{out}/group", f"{out}/checkpoint", [MESSAGES_TOPIC, COUNTS_TOPIC])
+    return timed_commits.read_commit_log(spark, f"{out}/group")
+
+
+TIMED_OFFSET_COMMITS_SQL = """WITH log AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, record_ts FROM topic_records WHERE topic IN ('msg.events', 'word.counts')),
+arrived AS (SELECT *, max(record_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS arrived_at FROM log)
+SELECT topic, kafka_partition, time_bucket(INTERVAL 10 second, arrived_at) + INTERVAL 10 second AS committed_at,
+       max(kafka_offset) + 1 AS committed_offset, count(*) AS records FROM arrived GROUP BY ALL"""
+
+
 def topic_resume_offsets(spark: SparkSession, folder: str, group_id: str = ROUTE_GROUP,
                          output: str | None = None) -> DataFrame:
     """Restart the group on msg.events and word.counts from its committed offsets,

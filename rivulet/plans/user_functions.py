@@ -1,9 +1,11 @@
 """Jobs that run user code: a word-splitting table function, the sensitive-word
 filter, a sentence-to-words flat map, a per-word counter with its own state,
-a counting combiner and a keep-first reducer."""
+a counting combiner, a keep-first reducer and an aggregator that raises word alerts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.python_text import split_text
 from rivulet.functions.text import BLOCKED_WORDS
 from rivulet.operators.delivery import distinct_copies
-from rivulet.operators.user_functions import (Combiner, OrderedReducer, combine_by_key,
-                                              flat_map, prepared_filter, reduce_in_order,
+from rivulet.operators.user_functions import (Combiner, OrderedReducer, aggregate_sorted,
+                                              combine_by_key, flat_map, prepared_filter, reduce_in_order,
                                               table_function)
 from rivulet.plans.sql_fragments import BLOCKED_SQL, FIRST_SENTENCES, tokens_sql
 from rivulet.plans.words import first_sentences
@@ -112,3 +114,40 @@ def user_reducer_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 USER_REDUCER_AGGREGATE_SQL = """SELECT word, min(seq) AS first_seq, arg_min(msg_id, seq) AS first_msg_id,
        count(*)::BIGINT AS rows FROM word_stream WHERE word IS NOT NULL GROUP BY word"""
+
+
+ALERT_PAUSE = pd.Timedelta(hours=1)
+
+
+def word_alerts(word: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """An alert for a word's first row, and for each one an hour or more after the last alert's.
+    Every alert tells how many rows it kept silent."""
+    alert, suppressed = None, 0
+    for emitted_at, _, msg_id in rows:
+        if alert is None or emitted_at - alert[0] >= ALERT_PAUSE:
+            if alert:
+                yield word, *alert, suppressed
+            alert, suppressed = (emitted_at, msg_id), 0
+        else:
+            suppressed += 1
+    yield word, *alert, suppressed
+
+
+def user_general_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Word alerts, at most one per word and hour, by a user aggregator that reads each
+    word's messages in order: (word, alerted_at, msg_id, suppressed)."""
+    words = distinct_copies(read_table(spark, folder, "word_stream"), "msg_id").filter(F.col("word").isNotNull())
+    return aggregate_sorted(words.select("word", "emitted_at", "seq", "msg_id"), "word", ["emitted_at", "seq", "msg_id"],
+                            word_alerts, "word string, alerted_at timestamp, msg_id string, suppressed bigint")
+
+
+# Each alert leads to the next one, so the rows are followed like a chain.
+USER_GENERAL_AGGREGATE_SQL = """WITH RECURSIVE words AS (
+  SELECT word, emitted_at, msg_id, row_number() OVER (PARTITION BY word ORDER BY emitted_at, seq, msg_id) AS n
+  FROM (SELECT DISTINCT ON (msg_id) * FROM word_stream WHERE word IS NOT NULL)),
+following AS (SELECT w.*, (SELECT min(o.n) FROM words o WHERE o.word = w.word AND o.emitted_at >= w.emitted_at + INTERVAL 1 hour) AS next
+              FROM words w),
+alerts AS (SELECT * FROM following WHERE n = 1
+           UNION ALL SELECT f.* FROM alerts a JOIN following f ON f.word = a.word AND f.n = a.next),
+sizes AS (SELECT word, count(*) AS rows FROM words GROUP BY word)
+SELECT word, emitted_at AS alerted_at, msg_id, coalesce(next, rows + 1) - n - 1 AS suppressed FROM alerts JOIN sizes USING (word)"""

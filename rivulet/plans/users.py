@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.users import (USER_TABLE_SCHEMA, enrich_users, fits_user_table,
-                                     latest_rows, latest_users)
+from rivulet.operators.users import (USER_TABLE_SCHEMA, department_names, department_periods,
+                                     enrich_users, fits_user_table, latest_rows, latest_users)
 from rivulet.session import run_folder
 from rivulet.sources.sql_tables import SqlTable
 from rivulet.sources.tables import read_table
@@ -75,4 +75,21 @@ SELECT w.user_id, w.user_name, d.dept_name,
        CAST(to_timestamp(floor(w.create_date / 1000.0)) AT TIME ZONE 'UTC' AS DATE) AS create_date
 FROM w LEFT JOIN d ON w.dept_id = d.dept_id"""
 
+def user_department_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each user was in which department: (user_id, dept_id,
+    dept_name, valid_from, valid_to), without gaps or overlaps."""
+    periods = department_periods(read_table(spark, folder, "user_rows"))
+    names = department_names(read_table(spark, folder, "departments"))
+    return periods.join(names, "dept_id", "left").select("user_id", "dept_id", "dept_name", "valid_from", "valid_to")
+
+
+USER_DEPARTMENT_HISTORY_SQL = """WITH seen AS (
+  SELECT user_id, emitted_at, max(dept_id) AS dept_id FROM user_rows GROUP BY ALL),
+starts AS (SELECT * FROM seen WINDOW w AS (PARTITION BY user_id ORDER BY emitted_at)
+           QUALIFY row_number() OVER w = 1 OR dept_id IS DISTINCT FROM lag(dept_id) OVER w)
+SELECT user_id, dept_id, (SELECT min(dept_name) FROM departments d WHERE d.dept_id = s.dept_id) AS dept_name,
+       emitted_at AS valid_from, lead(emitted_at) OVER (PARTITION BY user_id ORDER BY emitted_at) AS valid_to
+FROM starts s"""
+
+
 PERSIST_USER_BATCHES_SQL = ENRICH_PERSIST_USERS_SQL

@@ -8,10 +8,13 @@ the earliest by ``emitted_at``, then the smallest sentence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import report_line, tokenize
+from rivulet.functions.values import utc_day
 from rivulet.operators.delivery import first_delivery
 from rivulet.operators.running import order_bucket, running_count as add_running_count
 from rivulet.operators.words import (kept_words, running_total_of_counts,
@@ -21,6 +24,7 @@ from rivulet.plans.sql_fragments import BLOCKED_SQL, FIRST_SENTENCES, tokens_sql
 from rivulet.session import run_folder
 from rivulet.sources.sinks import write_table, write_text_report
 from rivulet.sources.tables import read_table
+from rivulet.streaming import published
 
 
 def first_sentences(spark: SparkSession, folder: str,
@@ -168,3 +172,75 @@ FROM (SELECT word, s AS ws FROM starts UNION ALL
       SELECT word, s - INTERVAL 5 MINUTE AS ws FROM starts)
 GROUP BY ws, word"""
 
+
+
+def hourly_top_words(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The most frequent kept words of every UTC hour: (window_start, rank, word, count),
+    ties in code-point order. Spark cuts each task's words of an hour to
+    ``count`` before the shuffle, so no task sees all words of an hour."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / 3600) * 3600)
+    words = kept_words(first_sentences(spark, folder, ()), "sentence", keep=["emitted_at"])
+    counts = words.groupBy(hour.alias("window_start"), "word").agg(F.count(F.lit(1)).alias("count"))
+    order = Window.partitionBy("window_start").orderBy(F.desc("count"), "word")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
+        "window_start", "rank", "word", "count")
+
+
+HOURLY_TOP_WORDS_SQL = f"""WITH {FIRST_SENTENCES},
+tokens AS (SELECT time_bucket(INTERVAL 1 hour, emitted_at) AS window_start,
+                  unnest({tokens_sql('sentence')}) AS word FROM first_sentences),
+counts AS (SELECT window_start, word, count(*) AS count FROM tokens WHERE word NOT IN {BLOCKED_SQL} GROUP BY ALL)
+SELECT window_start, (row_number() OVER w)::INT AS rank, word, count FROM counts
+WINDOW w AS (PARTITION BY window_start ORDER BY count DESC, word) QUALIFY rank <= 10"""
+
+
+def count_words_of_day(spark: SparkSession, folder: str, output: str, day: dt.date) -> None:
+    """One daily run: count the day's new messages and add them to the stored totals.
+
+    Reads that day's rows only. The ids of its messages go to a ledger, which keeps
+    redeliveries on later days from counting again. The totals are published last, as
+    one version per day: a run that was cut off is repeated whole, and a
+    day that is published already is left as it is.
+    """
+    totals, ledger = f"{output}/totals", f"{output}/counted"
+    version = (day - dt.date(1970, 1, 1)).days
+    if published.is_published(spark, totals, version):
+        return
+    latest = published.latest_version(spark, totals)
+    if latest is not None and latest > version:
+        raise ValueError(f"a day after {day} has been counted; run the days in order")
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    rows = read_table(spark, folder, "sentence_stream").select("msg_id", "emitted_at", "sentence").where(
+        (F.col("emitted_at") >= F.lit(start)) & (F.col("emitted_at") < F.lit(start + dt.timedelta(days=1))))
+    new = first_delivery(rows, "msg_id", ["emitted_at", "sentence"])
+    known = published.read_latest(spark, totals, "run_day date, word string, added bigint, total bigint")
+    if latest is not None:
+        counted = spark.read.schema("msg_id bigint, version bigint").parquet(ledger).where(F.col("version") < version)
+        new = new.join(counted, "msg_id", "left_anti")
+    new.select("msg_id").write.mode("overwrite").parquet(f"{ledger}/version={version}")
+    added = count_words(kept_words(new, "sentence"), count="added")
+    both = added.select("word", "added", F.col("added").alias("total")).union(
+        known.select("word", F.lit(0).cast("bigint"), "total"))
+    published.publish(spark, totals, version, both.groupBy("word").agg(
+        F.sum("added").alias("added"), F.sum("total").alias("total")).select(
+        F.lit(day).alias("run_day"), "word", "added", "total"))
+
+
+def daily_word_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Count the sentence stream in one run per UTC day, in order, each going on from the
+    totals of the one before: (run_day, word, added, total) for the day's new words.
+    With the ``output`` folder of an earlier call, only later days are run."""
+    out = output or run_folder(spark, "daily_word_totals")
+    days = read_table(spark, folder, "sentence_stream").select(utc_day("emitted_at").alias("day")).distinct()
+    for row in days.where("day is not null").orderBy("day").collect():
+        count_words_of_day(spark, folder, out, row.day)
+    versions = published.complete_versions(spark, f"{out}/totals")
+    if not versions:
+        return spark.createDataFrame([], "run_day date, word string, added bigint, total bigint")
+    return spark.read.parquet(f"{out}/totals/v*/data").where("added > 0")
+
+
+DAILY_WORD_TOTALS_SQL = f"""WITH {FIRST_SENTENCES},
+tokens AS (SELECT emitted_at::DATE AS run_day, unnest({tokens_sql('sentence')}) AS word FROM first_sentences),
+days AS (SELECT run_day, word, count(*) AS added FROM tokens WHERE word NOT IN {BLOCKED_SQL} GROUP BY ALL)
+SELECT run_day, word, added, (sum(added) OVER (PARTITION BY word ORDER BY run_day))::BIGINT AS total FROM days"""

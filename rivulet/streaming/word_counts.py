@@ -55,8 +55,8 @@ def _choice(d: Column) -> Column:
 
 
 def delivery_deltas(touched: DataFrame) -> DataFrame:
-    """(sentence, delta) for the messages touched by one micro-batch: +1 for a
-    newly chosen delivery, -1 for the delivery it replaces."""
+    """(sentence, emitted_at, delta) for the messages touched by one micro-batch: +1
+    for a newly chosen delivery, -1 for the delivery it replaces."""
     earlier = F.filter("deliveries", lambda d: d["seen"] != F.col("now"))
     best = _choice(F.array_min("deliveries"))
     prev = F.when(F.size(earlier) > 0, _choice(F.array_min(earlier)))
@@ -65,9 +65,9 @@ def delivery_deltas(touched: DataFrame) -> DataFrame:
            (F.col("prev.missing") == F.col("best.missing")) & \
            F.col("prev.sentence").eqNullSafe(F.col("best.sentence"))
     changed = choices.filter(F.col("prev").isNull() | ~same)
-    added = changed.select(F.col("best.sentence").alias("sentence"), F.lit(1).alias("delta"))
+    added = changed.select("best.sentence", F.col("best.ts").alias("emitted_at"), F.lit(1).alias("delta"))
     removed = changed.filter(F.col("prev").isNotNull()) \
-        .select(F.col("prev.sentence").alias("sentence"), F.lit(-1).alias("delta"))
+        .select("prev.sentence", F.col("prev.ts").alias("emitted_at"), F.lit(-1).alias("delta"))
     return added.unionByName(removed)
 
 
@@ -108,8 +108,9 @@ class TotalPublisher:
         published.publish(spark, self.path, batch_id, total)
 
 
-def _run(spark: SparkSession, folder: str, publisher, checkpoint: str,
-         max_files_per_trigger: int | None) -> None:
+def run_deliveries(spark: SparkSession, folder: str, publisher, checkpoint: str,
+                   max_files_per_trigger: int | None) -> None:
+    """Hand the messages that each micro-batch touches to ``publisher``, until all are read."""
     stream = read_stream(spark, folder, "sentence_stream", max_files_per_trigger)
     query = (message_deliveries(stream).writeStream.outputMode("update")
              .foreachBatch(publisher)
@@ -125,7 +126,7 @@ def run_word_counts(spark: SparkSession, folder: str, table_path: str, checkpoin
     again with the same paths to continue where it stopped."""
     deltas = f"{table_path}/deltas"
     fs.make_dirs(spark, deltas)
-    _run(spark, folder, DeltaWriter(deltas), checkpoint, max_files_per_trigger)
+    run_deliveries(spark, folder, DeltaWriter(deltas), checkpoint, max_files_per_trigger)
     stream = (spark.readStream.schema("word string, delta bigint")
               .option("recursiveFileLookup", "true").parquet(deltas))
     query = (stream.groupBy("word").agg(F.sum("delta").alias("count"))
@@ -149,7 +150,7 @@ def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def run_kept_total(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
     """Keep the total of kept tokens of the sentence stream, exactly once."""
-    _run(spark, folder, TotalPublisher(table_path), checkpoint, max_files_per_trigger)
+    run_deliveries(spark, folder, TotalPublisher(table_path), checkpoint, max_files_per_trigger)
 
 
 def read_total(spark: SparkSession, table_path: str) -> DataFrame:
