@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from rivulet.llm.components import connected_components
+from rivulet.llm.membership import with_ids
 from rivulet.llm.shingles import shingle_hashes
 from rivulet.llm.texts import add_text_columns, read_documents, written
 
@@ -141,7 +142,7 @@ def _links(docs: DataFrame, doc_id: str, text: str, classes: DataFrame) -> DataF
              F.greatest("block", "other").alias("second"))
     wanted = members.select(F.col("member").alias("id")).distinct()
     texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    sets = add_text_columns(texts.join(wanted, "id", "left_semi"), "text", _shingle_texts, _SET)
+    sets = add_text_columns(with_ids(texts, "id", wanted), "text", _shingle_texts, _SET)
     full = placed.join(sets.select(F.col("id").alias("member"), "shingles"), "member")
     return full.groupBy("leader", "first", "second").applyInPandas(_block_links, "a long, b long")
 
