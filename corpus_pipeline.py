@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.compression_quality import KEEP_FROM, fit_quality, score_quality
 from rivulet.llm.line_cleaning import judge_texts
+from rivulet.llm.membership import with_ids, without_ids
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.source_mixing import draw_documents
@@ -26,12 +27,6 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows with a null id stay."""
-    gone = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
-
-
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the compression classifier scores as bad."""
     labels = read_documents(spark, folder, "labels")
@@ -53,14 +48,17 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents without words or without an id stay, and of repeated ids one row.
+    """
     found = written(near_duplicates(docs), "near-duplicates")
-    left = _without(docs, found.where("not kept"))
-    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    left = without_ids(docs, "doc_id", found.where("not kept").select("doc_id"))
+    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(left, repeated).unionByName(once)
+    once = with_ids(left, "doc_id", repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(left, "doc_id", repeated).unionByName(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
