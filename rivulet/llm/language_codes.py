@@ -20,6 +20,7 @@ from rivulet.llm.training_rows import in_fold, sample_per_class
 
 TRAINING_DOCS = 1_000       # labelled documents of each language that the classifiers learn from
 BUCKETS = 1 << 15
+PART = 1_000_000            # n-grams of a long text whose evidence is added up at once
 SHARPNESS = 12.0            # of the loss, per unit of mean evidence of an n-gram
 AMBIGUOUS_BELOW = 0.6       # score under which a text is flagged
 UNKNOWN = "und"
@@ -100,7 +101,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         def predict(value):
             if not model.languages or not has_letter(value):
                 return UNKNOWN, 0.0, False
-            margins = model.evidence[ngram_buckets(value)].mean(axis=0)
+            buckets = ngram_buckets(value)
+            parts = [buckets[i:i + PART] for i in range(0, len(buckets), PART)]
+            margins = sum(model.evidence[p].sum(axis=0) for p in parts) / len(buckets)
             losses = np.logaddexp(0, -SHARPNESS * model.codes * margins).sum(axis=1)
             likely = np.exp(losses.min() - losses)
             best = int(losses.argmin())

@@ -50,7 +50,7 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
         "all_docs", "all_tokens")
     cut = F.col("tokens_beyond") - F.col("docs_beyond") * F.col("n_tokens")
     return rows.select("n_tokens", "docs", "docs_beyond", "tokens", (F.col("all_tokens") - cut).alias("tokens_within"),
-                       cut.alias("tokens_cut"), (1 - F.col("docs_beyond") / F.col("all_docs")).alias("docs_share"))
+                       cut.alias("tokens_cut"), ((F.col("all_docs") - F.col("docs_beyond")) / F.col("all_docs")).alias("docs_share"))
 
 
 def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:

@@ -185,6 +185,8 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             a, b = (np.array(batch.column(i).to_pylist(), dtype=float) for i in (2, 3))
+            # Squares of very small or large components would leave the range of doubles.
+            a, b = (x / np.abs(x).max(axis=1, keepdims=True) for x in (a, b))
             cosine = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cosine)],
                                              names=["query", "node", "score"])

@@ -269,3 +269,38 @@ def test_ids_of_any_characters_are_those_of_the_tokenizer(name):
     want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
     encode = tokenizing.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode
     assert [np.frombuffer(x, "<u4").tolist() for start in range(0, len(texts), 100) for x in encode(texts[start:start + 100])] == want
+
+
+def test_rare_cells_come_a_limited_number_of_times(spark):
+    """One short document of a source that should have half of the mix."""
+    docs = spark.createDataFrame([(i, prose(i), "en", "rare" if i == 0 else "common") for i in range(400)],
+                                 "doc_id long, text string, lang string, source string")
+    targets = {"source": spark.createDataFrame([("rare", 0.5), ("common", 0.5)], "value string, share double")}
+    mix = source_mixing.mix_documents(docs, targets=targets).toPandas()
+    rare, common = mix[mix.source == "rare"].iloc[0], mix[mix.source == "common"]
+    assert rare.copies == source_mixing.MOST_COPIES and rare.wanted_rate > 100
+    assert abs((common.tokens * common.rate).sum() + 20 * rare.tokens - source_mixing.KEEP_TOKENS * mix.tokens.sum()) < 1
+    assert (common.rate > common.wanted_rate).all()
+
+
+def test_lengths_at_exact_shares(spark):
+    histogram = length_histogram.length_histogram(spark.range(1, 11).toDF("n_tokens"))
+    assert [length_histogram.length_at_share(histogram, n / 10) for n in range(1, 11)] == list(range(1, 11))
+
+
+def test_scores_of_very_small_and_large_vectors(spark):
+    rows = [(0, [1e-200, 0.0]), (1, [1e200, 1e200]), (2, [0.0, 1e-300]), (3, [5.0, 0.0])]
+    found = neighbour_graph.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0)
+    assert [(r.vec_id, round(r.score, 12)) for r in found.orderBy("rank").collect()] == [(3, 1.0), (1, round(0.5 ** 0.5, 12)), (2, 0.0)]
+
+
+def test_a_long_text_is_identified_in_parts(spark, docs, monkeypatch):
+    model = language_codes.fit_languages(docs)
+    whole = [r.lang_score for r in language_codes.predict_languages(docs, model).collect()]
+    text = prose(1, 3000)
+    start = {}
+    monkeypatch.setattr(language_codes, "add_text_columns", lambda d, t, begin, new: start.setdefault("run", begin()))
+    language_codes.predict_languages(docs, model)
+    before = start["run"]([text])
+    monkeypatch.setattr(language_codes, "PART", 1000)
+    assert whole and np.allclose(before[1], start["run"]([text])[1])
