@@ -61,15 +61,16 @@ def _shingle_texts():
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
     """(leader, member): classes that share a list of rarer retained hashes."""
-    postings = classes.select("class_id", "n_shingles", F.explode("sketch").alias("hash"))
-    counts = postings.groupBy("hash").agg(F.count("*").alias("classes")).where("classes > 1")
-    by_class = Window.partitionBy("class_id")
     needed = F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n_shingles") * SIMILARITY / 100))
-    rarer = postings.join(counts, "hash").select(
-        "class_id", "hash", "n_shingles",
+    postings = classes.select("class_id", needed.cast("int").alias("needed"), F.explode("sketch").alias("hash"))
+    counts = written(postings.groupBy("hash").agg(F.count("*").alias("classes")).where("classes > 1"), "near-duplicates")
+    by_class = Window.partitionBy("class_id")
+    # Most hashes occur once; as far as the bits of the others tell them apart, they stay where they are.
+    rarer = with_ids(postings, "hash", counts.select("hash")).join(counts, "hash").select(
+        "class_id", "hash", "needed",
         F.sum(F.log("classes")).over(by_class).alias("centrality"),
         F.row_number().over(by_class.orderBy(F.desc("classes"), "hash")).alias("position")
-    ).where(F.col("position") >= needed).select("class_id", "hash", "centrality")
+    ).where("position >= needed").select("class_id", "hash", "centrality")
     rarer = written(rarer, "near-duplicates")
     leaders = rarer.groupBy("hash").agg(
         F.max(F.struct("centrality", "class_id")).alias("top"), F.count("*").alias("classes")

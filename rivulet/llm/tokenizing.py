@@ -15,7 +15,7 @@ import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"      # drops white space, so words are independent
 BYTE_BPE = "byte_bpe_50k.json"      # a single space belongs to the word after it
-CACHED_PIECES = 1_500_000          # about 250 MB
+CACHED_PIECES = 600_000            # about 100 MB
 _CLOSING = (".", ",", "!", "?", ";", ":")
 _UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|[\x00\x1f]")
 
