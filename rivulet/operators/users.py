@@ -3,7 +3,7 @@ milliseconds, and the latest version of each user."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.values import millis_to_date, utc_day
@@ -65,6 +65,32 @@ def department_periods(users: DataFrame) -> DataFrame:
                         F.timestamp_micros(-F.col("next")).alias("valid_to"))
 
 
+def department_headcounts(users: DataFrame) -> DataFrame:
+    """(day, dept_id, headcount, joined, departed) for every UTC day from the first to the last of ``users``.
+
+    A user is in the department of their latest row up to the end of the day (at the same time
+    the greatest dept_id counts), and in none if that is null. Days on which a department has nobody and
+    nobody left have no row.
+    """
+    rows = users.where("user_id is not null and emitted_at is not null")
+    by_day = rows.groupBy("user_id", utc_day("emitted_at").alias("day")).agg(
+        F.max(F.struct("emitted_at", "dept_id")).alias("latest")).select("user_id", "day", "latest.dept_id")
+    before = F.lag("dept_id").over(Window.partitionBy("user_id").orderBy("day"))
+    moves = by_day.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("dept_id"))).select("day", F.explode(F.array(
+        F.struct("dept_id", F.lit(1).alias("joined"), F.lit(0).alias("departed")),
+        F.struct(F.col("before").alias("dept_id"), F.lit(0).alias("joined"), F.lit(1).alias("departed")))).alias("move"))
+    changes = moves.select("day", "move.*").where("dept_id is not null").groupBy("day", "dept_id").agg(
+        F.sum("joined").alias("joined"), F.sum("departed").alias("departed"))
+    last = rows.agg(F.max(utc_day("emitted_at"))).first()[0]
+    in_order = Window.partitionBy("dept_id").orderBy("day")
+    held = changes.withColumns({
+        "headcount": F.sum(F.col("joined") - F.col("departed")).over(in_order), "changed": F.col("day"),
+        "until": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(last).cast("date"))})
+    days = held.withColumn("day", F.explode(F.sequence("changed", "until")))
+    that_day = [F.when(F.col("day") == F.col("changed"), F.col(c)).otherwise(0).alias(c) for c in ("joined", "departed")]
+    return days.select("day", "dept_id", "headcount", *that_day).where("headcount + joined + departed > 0")
+
+
 def latest_users(users: DataFrame, departments: DataFrame) -> DataFrame:
     """The latest row of each user, with its department's smallest non-null name
     and its create_date as a UTC date."""

@@ -18,7 +18,7 @@ from rivulet.plans.state import state_lookup_answers
 from rivulet.session import run_folder
 from rivulet.sources.sinks import write_table
 from rivulet.sources.tables import read_table
-from rivulet.streaming import counter, request_answers, state_log, word_counts
+from rivulet.streaming import archive, change_log_feed, counter, request_answers, state_log, word_counts
 
 
 def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -78,3 +78,32 @@ def user_stateful_function(spark: SparkSession, folder: str, output: str | None
     out = output or run_folder(spark, "user_stateful_function")
     counter.run_counter(spark, folder, f"{out}/output", f"{out}/checkpoint")
     return counter.read_output(spark, f"{out}/output")
+
+
+def state_change_feed(spark: SparkSession, folder: str, output: str | None = None, ended: bool = True) -> DataFrame:
+    """What each committed batch changed in the keyed state: (batch_id, key_a, key_b, old_value,
+    new_value), null for an absent key. The current state is published along with it as a table. Unless
+    the log has ``ended``, its last batch waits for more rows and is applied by a later run."""
+    out = output or run_folder(spark, "state_change_feed")
+    change_log_feed.run_change_feed(spark, folder, out, f"{out}/checkpoint", ended)
+    return change_log_feed.read_feed(spark, out)
+
+
+STATE_CHANGE_FEED_SQL = """WITH ops AS (
+  SELECT DISTINCT batch_id, op_seq, op, key_a, key_b, CASE WHEN op <> 'remove' THEN value END AS value
+  FROM state_ops WHERE op <> 'add' OR value IS NOT NULL),
+runs AS (SELECT *, count(*) FILTER (WHERE op <> 'add') OVER (
+           PARTITION BY key_a, key_b ORDER BY batch_id, op_seq) AS run FROM ops),
+states AS (SELECT *, sum(value) OVER (PARTITION BY key_a, key_b, run ORDER BY batch_id, op_seq)::BIGINT AS held FROM runs),
+ends AS (SELECT * FROM states QUALIFY row_number() OVER (PARTITION BY key_a, key_b, batch_id ORDER BY op_seq DESC) = 1),
+changes AS (SELECT batch_id, key_a, key_b, lag(held) OVER (PARTITION BY key_a, key_b ORDER BY batch_id) AS old_value,
+                   held AS new_value FROM ends)
+SELECT * FROM changes WHERE old_value IS DISTINCT FROM new_value"""
+
+
+def archive_sentences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the sentence stream by day, every message once however often or late it is delivered:
+    (day, msg_id, batch_id, source_task, emitted_at, sentence)."""
+    out = output or run_folder(spark, "archive_sentences")
+    archive.run_archive(spark, folder, f"{out}/archive", f"{out}/checkpoint")
+    return archive.read_archive(spark, f"{out}/archive")

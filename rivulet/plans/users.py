@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.users import (USER_TABLE_SCHEMA, department_names, department_periods,
-                                     enrich_users, fits_user_table, latest_rows, latest_users)
+from rivulet.operators.users import (USER_TABLE_SCHEMA, department_headcounts, department_names,
+                                     department_periods, enrich_users, fits_user_table, latest_rows, latest_users)
 from rivulet.session import run_folder
 from rivulet.sources.sql_tables import SqlTable
 from rivulet.sources.tables import read_table
@@ -92,4 +92,25 @@ SELECT user_id, dept_id, (SELECT min(dept_name) FROM departments d WHERE d.dept_
 FROM starts s"""
 
 
+def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily headcount report: how many users each department had at the end of every day, and how
+    many joined and left it: (day, dept_id, dept_name, headcount, joined, departed)."""
+    counts = department_headcounts(read_table(spark, folder, "user_rows"))
+    names = department_names(read_table(spark, folder, "departments"))
+    return counts.join(names, "dept_id", "left").select("day", "dept_id", "dept_name", "headcount", "joined", "departed")
+
+
+DEPARTMENT_HEADCOUNT_SQL = """WITH days AS (
+  SELECT unnest(generate_series(min(emitted_at)::DATE, max(emitted_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM user_rows),
+held AS (SELECT day, user_id, arg_max({'d': dept_id}, (emitted_at, coalesce(dept_id, -9e18::BIGINT))).d AS dept_id
+         FROM days JOIN user_rows ON emitted_at::DATE <= day GROUP BY day, user_id),
+moves AS (SELECT coalesce(a.day, b.day + 1) AS day, coalesce(a.user_id, b.user_id) AS user_id, a.dept_id AS now, b.dept_id AS before
+          FROM held a LEFT JOIN held b ON a.user_id = b.user_id AND a.day = b.day + 1),
+parts AS (SELECT day, now AS dept_id, 1 AS here, (before IS DISTINCT FROM now)::INT AS joined, 0 AS departed FROM moves
+          UNION ALL SELECT day, before, 0, 0, 1 FROM moves WHERE before IS DISTINCT FROM now)
+SELECT day, dept_id, (SELECT min(dept_name) FROM departments d WHERE d.dept_id = p.dept_id) AS dept_name,
+       sum(here)::BIGINT AS headcount, sum(joined)::BIGINT AS joined, sum(departed)::BIGINT AS departed
+FROM parts p WHERE dept_id IS NOT NULL GROUP BY day, dept_id"""
+
+
 PERSIST_USER_BATCHES_SQL = ENRICH_PERSIST_USERS_SQL

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import report_line, tokenize
 from rivulet.functions.values import utc_day
 from rivulet.operators.delivery import first_delivery
+from rivulet.operators.phrases import add_lift, count_pairs
 from rivulet.operators.running import order_bucket, running_count as add_running_count
 from rivulet.operators.words import (kept_words, running_total_of_counts,
-                                     split_words as split_tokens, word_count as count_words)
+                                     split_words as split_tokens, spread, word_count as count_words)
 from rivulet.operators.windows import window_counts
 from rivulet.plans.sql_fragments import BLOCKED_SQL, FIRST_SENTENCES, tokens_sql
 from rivulet.session import run_folder
@@ -244,3 +245,20 @@ DAILY_WORD_TOTALS_SQL = f"""WITH {FIRST_SENTENCES},
 tokens AS (SELECT emitted_at::DATE AS run_day, unnest({tokens_sql('sentence')}) AS word FROM first_sentences),
 days AS (SELECT run_day, word, count(*) AS added FROM tokens WHERE word NOT IN {BLOCKED_SQL} GROUP BY ALL)
 SELECT run_day, word, added, (sum(added) OVER (PARTITION BY word ORDER BY run_day))::BIGINT AS total FROM days"""
+
+
+def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of the documents: (first_word, second_word, pairs, lift), how often two words are neighbours
+    and how much more often than chance would have it."""
+    docs = spread(read_table(spark, folder, "documents").select("text"))
+    return add_lift(write_table(count_pairs(docs, "text"), f"{run_folder(spark, 'word_phrases')}/pairs"))
+
+
+WORD_PHRASES_SQL = f"""WITH texts AS (
+  SELECT list_filter(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]+'), lambda w: w <> '') AS words FROM documents),
+pairs AS (SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word FROM texts WHERE len(words) > 1),
+counts AS (SELECT first_word, second_word, count(*) AS pairs FROM pairs
+           WHERE first_word NOT IN {BLOCKED_SQL} AND second_word NOT IN {BLOCKED_SQL} GROUP BY ALL)
+SELECT first_word, second_word, pairs, pairs::DOUBLE * sum(pairs) OVER ()
+       / ((sum(pairs) OVER (PARTITION BY first_word))::DOUBLE * sum(pairs) OVER (PARTITION BY second_word)) AS lift
+FROM counts"""
