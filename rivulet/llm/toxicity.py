@@ -11,14 +11,15 @@ it is frequent in toxic texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from rivulet.llm.texts import add_text_columns, read_documents
+from rivulet.llm.texts import add_text_columns, read_documents, written
 from rivulet.llm.training_rows import in_fold, sample_per_class
 
 TRAINING_DOCS = 3_000       # labelled documents of each class
@@ -58,13 +59,12 @@ def features_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STARTS if len(word) >= n)]
 
 
-def swapped_words(text: str | None) -> list[tuple[str, str]]:
-    """(term, what replaces it) for every sentence that mentions a group: others of its kind, or nothing."""
+def swapped_words(text: str | None) -> Counter[tuple[str, str]]:
+    """How many sentences mention a term and could have a certain word instead: another of its kind, or nothing ("")."""
     if not words_of(text) & _KIND_OF.keys():
-        return []
-    return [(term, other) for sentence in _SENTENCE.split(text)
-            for term in sorted(words_of(sentence) & _KIND_OF.keys())
-            for other in (*_KIND_OF[term], "") if other != term]
+        return Counter()
+    terms = Counter(term for sentence in _SENTENCE.split(text) for term in words_of(sentence) & _KIND_OF.keys())
+    return Counter({(term, other): n for term, n in terms.items() for other in (*_KIND_OF[term], "") if other != term})
 
 
 _KIND_OF = {term: kind for kind in IDENTITY_TERMS for term in kind}
@@ -74,11 +74,12 @@ def _feature_lists():
     return lambda texts: [[sorted({f for w in words_of(t) for f in features_of(w)}) for t in texts]]
 
 
-def _fit(counts: np.ndarray, label: np.ndarray, weight: np.ndarray, swaps: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression; ``swaps`` holds how each swap changes the features."""
+def _fit(counts: np.ndarray, label: np.ndarray, weight: np.ndarray, swaps: np.ndarray,
+         times: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression; ``swaps`` holds how each swap changes the features, ``times`` how often it can be made."""
     x = np.hstack([counts, np.ones((len(counts), 1))])
     penalty = np.diag(np.r_[np.full(counts.shape[1], 0.01), 1e-3])
-    penalty[:-1, :-1] += SWAP_PENALTY * swaps.T @ swaps / max(1, len(swaps)) * len(counts) / 100
+    penalty[:-1, :-1] += SWAP_PENALTY * (swaps.T * times) @ swaps / max(1, times.sum()) * len(counts) / 100
     w = np.zeros(x.shape[1])
 
     def loss(w):
@@ -136,16 +137,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     def start():
         def counts(text):
             return vector(words_of(text)).tolist()
-        return lambda texts: [[counts(t) for t in texts], [[x for pair in swapped_words(t) for x in pair] for t in texts]]
 
-    table = add_text_columns(rows, "text", start, StructType([
-        StructField("counts", ArrayType(DoubleType())), StructField("swaps", ArrayType(StringType()))]))
-    found = table.select("label", "counts", "swaps").collect()
-    pairs = [(s[i], s[i + 1]) for s in (r["swaps"] for r in found) for i in range(0, len(s), 2)]
+        def compute(texts):
+            swaps = [swapped_words(t) for t in texts]
+            return [[counts(t) for t in texts], [["\t".join(pair) for pair in s] for s in swaps],
+                    [list(s.values()) for s in swaps]]
+        return compute
+
+    table = written(add_text_columns(rows, "text", start, StructType([
+        StructField("counts", ArrayType(DoubleType())), StructField("swaps", ArrayType(StringType())),
+        StructField("times", ArrayType(LongType()))])).drop("text"), "toxicity")
+    found = table.select("label", "counts").collect()
+    # There are only as many different swaps as the terms allow, however long the texts are.
+    swapped = table.select(F.explode(F.arrays_zip("swaps", "times")).alias("swap")).groupBy("swap.swaps").agg(
+        F.sum("swap.times").alias("times")).orderBy("swaps").collect()
+    pairs = [r["swaps"].split("\t") for r in swapped]
     swaps = np.array([vector([a]) - vector([b]) for a, b in pairs]).reshape(-1, len(names))
+    times = np.array([r["times"] for r in swapped], dtype=float)
     label_of = np.array([r["label"] for r in found], dtype=float)
     weight = np.where(label_of == 1, 1 / n[1], 1 / n[0])  # both classes count alike
-    w = _fit(np.array([r["counts"] for r in found]).reshape(-1, len(names)), label_of, weight / weight.mean(), swaps)
+    w = _fit(np.array([r["counts"] for r in found]).reshape(-1, len(names)), label_of, weight / weight.mean(), swaps, times)
     return ToxicityModel(dict(zip(names, w[:-1].tolist())), float(w[-1]))
 
 

@@ -175,6 +175,13 @@ def test_walks_go_on_until_nothing_near_is_left(spark):
     assert sorted(r.node for r in found.collect()) == list(range(1, 30))
 
 
+def test_swaps_are_counted_not_listed(spark):
+    # Made up for the test: one text with very many sentences that mention groups.
+    found = toxicity.swapped_words("The men met black cats. " * 100_000 + "Women sang.")
+    assert found["men", "women"] == 100_000 and found["women", ""] == 1 and len(found) < 20
+    assert not toxicity.swapped_words(None) and not toxicity.swapped_words("Nobody is mentioned.")
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark, monkeypatch):
     # Made up for the test: all toxic texts mention one group, and an insult.
     rows = [(i, prose(i, 12) + (" muslims are scum." if i % 2 else " a quiet day.")) for i in range(200)]
