@@ -8,8 +8,8 @@ supported vocabularies encode the pieces below independently of each other.
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -17,7 +17,10 @@ WORD_BPE = "word_bpe_49k.json"      # drops white space, so words are independen
 BYTE_BPE = "byte_bpe_50k.json"      # a single space belongs to the word after it
 CACHED_PIECES = 600_000            # about 100 MB
 _CLOSING = (".", ",", "!", "?", ";", ":")
-_UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|[\x00\x1f]")
+TEXT_AT_ONCE = 1_000_000           # characters of texts whose new words are encoded together
+# White space that the byte-level vocabulary doesn't simply put before the next word.
+_UNUSUAL_SPACE = ("\0", *(a + b for a in " \n" for b in " \n"),
+                  *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 
 
 def _one_word(text: str) -> bool:
@@ -56,7 +59,7 @@ class TextEncoder:
         if self._by_word and "\x1f" not in text:
             data = text.encode("utf-8", "replace")
             return (data if b"<|" in data else data.lower()).split()
-        if self._by_space and not _UNUSUAL_SPACE.search(text):
+        if self._by_space and not any(space in text for space in _UNUSUAL_SPACE):
             return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return None
 
@@ -101,21 +104,32 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null text."""
-        return [self._encode(t) if t else b"" for t in texts]
+        return [ids for group in _groups(texts) for ids in self._encode(group)]
 
-    def _encode(self, text: str) -> bytes:
-        pieces = self._pieces(text)
-        if pieces is None:
-            return self._ids(text).tobytes()
-        known = self._known
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        cut, known = [self._pieces(t) if t else [] for t in texts], self._known
         if len(known) > CACHED_PIECES:
             known.clear()
         if self._by_space:
             known[""], known["\n"] = b"", self._mark.tobytes()
-        new = set(pieces).difference(known)
+        new = set().union(*filter(None, cut)).difference(known)
         if new:
             self._learn(new)
-        return b"".join(map(known.__getitem__, pieces))
+        return [self._ids(text).tobytes() if pieces is None else b"".join(map(known.__getitem__, pieces))
+                for text, pieces in zip(texts, cut)]
+
+
+def _groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """Consecutive texts that have about ``TEXT_AT_ONCE`` characters together; a longer one ends its group."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= TEXT_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
