@@ -217,7 +217,8 @@ def count_words_of_day(spark: SparkSession, folder: str, output: str, day: dt.da
     known = published.read_latest(spark, totals, "run_day date, word string, added bigint, total bigint")
     if latest is not None:
         counted = spark.read.schema("msg_id bigint, version bigint").parquet(ledger).where(F.col("version") < version)
-        new = new.join(counted, "msg_id", "left_anti")
+        # The ledger grows with the stream: it is joined in parts, never gathered for a broadcast.
+        new = new.join(counted.hint("merge"), "msg_id", "left_anti")
     new.select("msg_id").write.mode("overwrite").parquet(f"{ledger}/version={version}")
     added = count_words(kept_words(new, "sentence"), count="added")
     both = added.select("word", "added", F.col("added").alias("total")).union(

@@ -74,6 +74,20 @@ def test_a_day_counts_once(spark, tmp_path):
         words.count_words_of_day(spark, folder, out, day - dt.timedelta(days=1))
 
 
+def test_a_daily_run_does_not_broadcast_the_ledger(spark, tmp_path, monkeypatch):
+    folder, out, plans = str(tmp_path / "in"), str(tmp_path / "out"), []
+    add(spark, folder, "sentence_stream", [(1, 1, 1, at(), "a a"), (1, 1, 1, at(hours=3), "a a"), (2, 1, 1, at(hours=4), "a b")])
+    publish = words.published.publish
+
+    def watched(spark, path, version, data):
+        plans.append(data._jdf.queryExecution().executedPlan().toString())
+        return publish(spark, path, version, data)
+
+    monkeypatch.setattr(words.published, "publish", watched)
+    assert words.daily_word_totals(spark, folder, out).count() == 3
+    assert len(plans) == 2 and "SortMergeJoin" in plans[1] and "Broadcast" not in plans[1]
+
+
 def test_commits_are_the_same_however_the_log_is_cut(spark, tmp_path):
     seconds = [0, 3, 1, 9, 10, 2, 35, 34, 36, 50]     # late records arrive with the one before them
     rows = [("t", 0, i, None, None, at(seconds=s), None) for i, s in enumerate(seconds)]
