@@ -30,8 +30,13 @@ class SplitWords:
 
 
 def user_table_function(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field of each message's first delivery followed by (pos, word) per token."""
-    return table_function(first_sentences(spark, folder), SplitWords, "pos: int, word: string",
+    """Every field of each message's first delivery followed by (pos, word) per token.
+
+    A sentence is repeated for each of its tokens. Long ones come first, so that Parquet and other
+    columnar formats have them in their dictionaries instead of writing each repetition.
+    """
+    sentences = first_sentences(spark, folder).sortWithinPartitions(F.length("sentence").desc())
+    return table_function(sentences, SplitWords, "pos: int, word: string",
                           "sentence")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators.user_functions import aggregate_sorted
 from rivulet.operators.users import department_periods
-from rivulet.plans import keyvalue, service, signups, words
+from rivulet.plans import keyvalue, service, signups, user_functions, words
 from rivulet.sources.schemas import SCHEMAS
 from rivulet.streaming.timed_commits import TimedCommitter, read_commit_log
 
@@ -141,3 +142,11 @@ def test_aggregator_reads_groups_lazily_and_in_order(spark):
     rows = [(0 if i % 3 == 0 else i % 5, 30_000 - i) for i in range(30_000)]
     want = {(k, n) for k in range(5) for n in sorted(n for j, n in rows if j == k)[:2]} | {(0, -1)}
     assert {tuple(r) for r in found} == want and len(found) == 11
+
+
+def test_long_sentences_are_split_first(spark, tmp_path):
+    add(spark, str(tmp_path), "sentence_stream", [(i, 1, 1, at(), "a b " * (i * 7 % 50)) for i in range(50)])
+    split = user_functions.user_table_function(spark, str(tmp_path))
+    rows = split.select(F.spark_partition_id().alias("part"), F.length("sentence").alias("size")).collect()
+    assert len(rows) == 2 * sum(range(50)) + 1        # the empty sentence has one empty token
+    assert rows == sorted(rows, key=lambda r: (r.part, -r.size))
