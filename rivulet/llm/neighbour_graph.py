@@ -1,14 +1,16 @@
-"""Approximate nearest neighbours by cosine, with a neighbour graph.
-
-Equal vectors form one node. NN-descent improves a first graph in passes: every
-node introduces its neighbours, in both directions, to each other, and each
-keeps the nearest it has met, until a pass changes few edges. Queries start at
-their own node and walk the graph greedily: they look at the neighbours of the
-nearest nodes found so far, until they have looked behind all of these.
-The best nodes of a walk are compared again on the original vectors in double
-precision.
-
-Between nodes, vectors travel as one signed byte per component.
+"""Approximate nearest neighbours by cosine, with neighbour graphs.
+
+Equal vectors form one node. Nodes are dealt to shards by a hash, and each shard
+gets a graph by NN-descent. It improves a first graph in passes: every node
+introduces its neighbours, in both directions, to each other, and each keeps the
+nearest it has met, until a pass changes few edges. Queries walk the graph of
+every shard greedily: they start at their own node, or in other shards at the
+nearest of a few entry nodes, and look at the neighbours of the nearest nodes
+found so far, until they have looked behind all of these. The best nodes of all
+walks are compared again on the original vectors in double precision.
+
+Building the graphs takes time in proportion to the nodes. Between tasks,
+vectors travel as one signed byte per component.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +30,17 @@ NEIGHBOURS = 32             # of each node in the graph
 REVERSE = 32                # nodes that point at a node and take part in its introductions
 CHANGED = 0.01              # share of new edges in a pass below which the graph is done
 INTRODUCED = 5              # nearest of one introduction that a node takes away
-PIVOTS = 256                # most sampled nodes; cells around them, halved as the table grows, make the first graph
-PIVOT_NODES = 64            # least nodes for each pivot
-BLOCK = 400                 # nodes that are compared with each other for the first graph
-PACK = 128                  # nodes whose introductions share one call
+SHARD = 16_000              # nodes of a shard, about
+BLOCK = 400                 # nodes that are compared with each other for the first graph, at most
+DIVISIONS = 4               # of a shard into blocks
+HOSTS = 256                 # nodes whose introductions are made in one step
+ENTRIES = 512               # nodes of a shard that queries from other shards are compared with first
+ENTERED = 16                # nearest of them, where the walk starts
+ASKED = 5_000               # queries that search a shard in one task, at most about
+TOGETHER = 128              # queries that walk side by side
 EXPANDED = 64               # nodes that a walk looks behind in one step
 WIDTH = 320                 # nearest nodes found that a walk has looked behind when it ends
-COMPARED = 40               # best nodes of a walk that are compared exactly
+COMPARED = 40               # best nodes of a query that are compared exactly
 QUERY_EVERY = 50
 
 
@@ -63,122 +68,177 @@ def _units(codes) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, count: int) -> tuple:
-    """(node, other, nearness) of the ``count`` nearest of each, among these nodes."""
-    near = units @ units.T
-    np.fill_diagonal(near, -2)
-    count = min(count, len(ids) - 1)
-    best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-    return np.repeat(ids, count), ids[best].ravel(), np.take_along_axis(near, best, axis=1).ravel()
-
-
-def _frame(parts: list[tuple]) -> pd.DataFrame:
-    columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 3
-    return pd.DataFrame({"node": columns[0].astype("i8"), "other": columns[1].astype("i8"),
-                         "near": columns[2].astype("f4")})
-
-
-def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
-    if len(block) < 2:
-        return _frame([])
-    return _frame([_nearest(block["node"].to_numpy(), _units(block["code"]), NEIGHBOURS)])
-
-
-def _introduce(pack: pd.DataFrame) -> pd.DataFrame:
-    """Within each host's guests, find the nearest of each guest."""
-    pack = pack.sort_values("host")
-    hosts, ids, units = pack["host"].to_numpy(), pack["node"].to_numpy(), _units(pack["code"])
-    cuts = [0, *(np.flatnonzero(hosts[1:] != hosts[:-1]) + 1), len(hosts)]
-    return _frame([_nearest(ids[a:b], units[a:b], INTRODUCED) for a, b in zip(cuts, cuts[1:]) if b - a > 1])
-
+def _lists(host: np.ndarray, other: np.ndarray, near: np.ndarray, most: int, count: int) -> np.ndarray:
+    """One row for each of ``count`` hosts: its ``most`` nearest others, then -1."""
+    order = np.lexsort((other, -near, host))
+    host, other = host[order], other[order]
+    rank = np.arange(len(host)) - np.searchsorted(host, host)
+    lists = np.full((count, most), -1, dtype="i4")
+    lists[host[rank < most], rank[rank < most]] = other[rank < most]
+    return lists
+
+
+def _both_ways(node: np.ndarray, other: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
+    """Each node's neighbours and up to ``REVERSE`` nodes that have it as one, then -1."""
+    back = _lists(other, node, near, REVERSE, count)
+    host, rank = np.nonzero(back >= 0)
+    pairs = np.unique(np.concatenate([node * count + other, host * count + back[host, rank]]))
+    return _lists(pairs // count, pairs % count, np.zeros(len(pairs)), NEIGHBOURS + REVERSE, count)
+
+
+def _introduce(guests: np.ndarray, units: np.ndarray, most: int) -> tuple:
+    """(node, other, near): the ``most`` nearest of each guest among the guests of the same row."""
+    met = units[guests]
+    near = met @ met.transpose(0, 2, 1)
+    near[np.broadcast_to((guests < 0)[:, None, :], near.shape)] = -2
+    near[:, np.arange(guests.shape[1]), np.arange(guests.shape[1])] = -2
+    most = min(most, guests.shape[1])
+    best = np.argpartition(-near, most - 1, axis=2)[:, :, :most]
+    near = np.take_along_axis(near, best, axis=2)
+    node = np.broadcast_to(guests[:, :, None], best.shape)
+    other = np.take_along_axis(np.broadcast_to(guests[:, None, :], (*guests.shape, guests.shape[1])), best, axis=2)
+    real = (node >= 0) & (near > -2)
+    return node[real].astype("i8"), other[real].astype("i8"), near[real]
+
+
+def _keep_nearest(node: np.ndarray, other: np.ndarray, near: np.ndarray, count: int) -> tuple:
+    """The ``NEIGHBOURS`` nearest of each node, each once, and their first places in the arrays."""
+    place = np.unique(node * count + other, return_index=True)[1]
+    place = place[np.lexsort((-near[place], node[place]))]
+    place = place[np.arange(len(place)) - np.searchsorted(node[place], node[place]) < NEIGHBOURS]
+    return node[place], other[place], near[place], place
+
+
+def _descend(units: np.ndarray) -> tuple:
+    """(node, other, near): the graph over the rows of ``units``, by NN-descent."""
+    count = len(units)
+    # Random planes halve the nodes until each part is one block, anew in each division, so that blocks overlap.
+    draw, first = np.random.default_rng(0), []
+    for _ in range(DIVISIONS):
+        parts = [np.arange(count)]
+        while len(parts[0]) > BLOCK:
+            planes = draw.normal(size=(len(parts), units.shape[1])).astype("f4")
+            parts = [half for part, plane in zip(parts, planes)
+                     for half in np.array_split(part[np.argsort(units[part] @ plane)], 2)]
+        first += [_introduce(part[None, :], units, NEIGHBOURS) for part in parts]
+    node, other, near, _ = _keep_nearest(*map(np.concatenate, zip(*first)), count)
+    new = np.ones(len(node), dtype=bool)
+    while new.sum() > CHANGED * len(new):
+        ways = _both_ways(node, other, near, count)
+        # Guests who have all met before learn nothing.
+        fresh = np.zeros(count, dtype=bool)
+        fresh[node[new]] = fresh[other[new]] = True
+        # Hosts with about as many guests go together, so that few places stay empty.
+        guests = (ways >= 0).sum(axis=1)
+        hosts = np.argsort(guests, kind="stable")
+        hosts = hosts[fresh[hosts] & (guests[hosts] > 1)]
+        met = [_introduce(ways[some, :guests[some[-1]]], units, INTRODUCED)
+               for some in (hosts[at:at + HOSTS] for at in range(0, len(hosts), HOSTS))]
+        # Nothing farther than the last neighbour of a full list gets in.
+        last = np.full(count, -2, dtype="f4")
+        full = np.arange(len(node)) - np.searchsorted(node, node) == NEIGHBOURS - 1
+        last[node[full]] = near[full]
+        met = [[x[m[2] > last[m[0]]] for x in m] for m in met]
+        known = len(node)
+        node, other, near = (np.concatenate(column) for column in zip((node, other, near), *met))
+        node, other, near, place = _keep_nearest(node, other, near, count)
+        new = place >= known
+    return node, other, near
+
+
+def _in_shards(nodes: DataFrame, node: str, shards: int) -> DataFrame:
+    return nodes.withColumn("shard", F.pmod(F.xxhash64(node), F.lit(shards)).cast("int"))
 
-_EDGES = "node long, other long, near float"
 
+def build_graph(nodes: DataFrame) -> DataFrame:
+    """(node, other, near): the graphs over the shards of ``nodes`` (node, code)."""
+    def build(shard: pa.Table) -> pa.Table:
+        ids = shard["node"].to_numpy()
+        node, other, near = _descend(_units(shard["code"].to_pylist()))
+        return pa.table({"node": ids[node], "other": ids[other], "near": near.astype("f4")})
 
-def _keep_nearest(edges: DataFrame) -> DataFrame:
-    """The nearest ``NEIGHBOURS`` of each node; ``new`` tells the edges that no earlier pass had."""
-    order = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return edges.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("new").alias("new")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).select("node", "other", "near", "new")
-
+    shards = nodes.count() // SHARD + 1
+    return written(_in_shards(nodes, "node", shards).repartition(shards, "shard").groupBy("shard").applyInArrow(
+        build, "node long, other long, near float"), "neighbours")
 
-def _both_ways(graph: DataFrame) -> DataFrame:
-    """(host, node): each node's neighbours and up to ``REVERSE`` nodes that have it as one."""
-    order = Window.partitionBy("other").orderBy(F.desc("near"), "node")
-    back = graph.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REVERSE)
-    return graph.select(F.col("node").alias("host"), F.col("other").alias("node")).union(
-        back.select(F.col("other").alias("host"), "node")).distinct()
 
+def _walk(ways: np.ndarray, units: np.ndarray, asked: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(nodes, nearness) that a walk for each row of ``asked`` finds from its nodes in ``start``, nearest first.
 
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """(node, other, near): the graph over ``nodes`` (node, code), by NN-descent."""
-    count = nodes.count()
-    pivots = nodes.orderBy(F.xxhash64("node")).limit(
-        min(PIVOTS, count // PIVOT_NODES + 1)).collect()
-    if not pivots:
-        return nodes.sparkSession.createDataFrame([], _EDGES)
-    centres = _units([p["code"] for p in pivots])
-    # Planes through a pivot halve its cell until it has about one block of nodes.
-    halvings = max(0, int(np.ceil(np.log2(2 * count / len(pivots) / BLOCK))))
-    planes = np.random.default_rng(0).normal(size=(centres.shape[1], halvings)).astype(np.float32)
-    sides = 1 << np.arange(halvings, dtype=np.int64)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                units = _units(batch.column(1).to_pylist())
-                two = np.argsort(-(units @ centres.T), axis=1)[:, :2]
-                for pivot in two.T:
-                    cell = (((units - centres[pivot]) @ planes > 0) @ sides) * len(centres) + pivot
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype("i8"))],
-                                                     names=["node", "code", "cell"])
-
-    # A cell that is still crowded is cut into blocks, so that it is no single task's burden.
-    placed = written(nodes.mapInArrow(place, "node long, code binary, cell long"), "neighbours")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    first = blocks.groupBy("cell", "block").applyInPandas(_compare_block, _EDGES)
-    graph = written(_keep_nearest(first.withColumn("new", F.lit(True))), "neighbours")
+    Both have -1 and -inf where less is found.
+    """
+    rows = np.arange(len(asked))[:, None]
+    seen = np.zeros((len(asked), len(units) + 1), dtype=bool)        # the last column stands for -1
+    found, near = np.full((len(asked), 1), -1, dtype="i4"), np.full((len(asked), 1), -np.inf, dtype="f4")
+    behind, next_ = np.ones((len(asked), 1), dtype=bool), start
+    turn = np.zeros(seen.shape, dtype="i4")
     while True:
-        guests = _both_ways(graph).join(nodes, "node")
-        met = guests.groupBy(F.pmod(F.xxhash64("host"), F.lit(count // PACK + 1)).alias("pack")).applyInPandas(
-            _introduce, _EDGES)
-        known = graph.withColumn("new", F.lit(False))
-        graph = written(_keep_nearest(known.union(met.withColumn("new", F.lit(True)))), "neighbours")
-        edges, new = graph.agg(F.count("*"), F.count_if("new")).first()
-        if new <= CHANGED * edges:
-            return graph.drop("new")
-
-
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            near = np.einsum("ij,ij->i", *(_units(batch.column(i).to_pylist()) for i in (2, 3)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near.astype("f4"))],
-                                             names=["query", "node", "near"])
+        # Of a node that is met twice in one step, one place stays.
+        place = np.broadcast_to(np.arange(next_.shape[1], dtype="i4"), next_.shape)
+        turn[rows, next_] = place
+        who, at = np.nonzero((next_ >= 0) & ~seen[rows, next_] & (turn[rows, next_] == place))
+        seen[who, next_[who, at]] = True
+        scores = np.full(next_.shape, -np.inf, dtype="f4")
+        scores[who, at] = np.einsum("ij,ij->i", asked[who], units[next_[who, at]])
+        found, near = np.hstack([found, next_]), np.hstack([near, scores])
+        behind = np.hstack([behind, scores == -np.inf])
+        if near.shape[1] > WIDTH:
+            best = np.argpartition(-near, WIDTH - 1, axis=1)[:, :WIDTH]
+            found, near, behind = (np.take_along_axis(x, best, axis=1) for x in (found, near, behind))
+        best = np.argsort(-near, axis=1)
+        found, near, behind = (np.take_along_axis(x, best, axis=1) for x in (found, near, behind))
+        now = ~behind & (np.cumsum(~behind, axis=1) <= EXPANDED)
+        if not now.any():
+            return np.where(near > -np.inf, found, -1), near
+        behind |= now
+        who, at = np.nonzero(now)
+        next_ = np.full((len(asked), EXPANDED, ways.shape[1]), -1, dtype="i4")
+        next_[who, np.cumsum(now, axis=1)[who, at] - 1] = ways[found[who, at]]
+        next_ = next_.reshape(len(asked), -1)
 
 
 def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, node, near): what greedy walks from the nodes in ``queries`` (query) find."""
-    ways = written(_both_ways(graph), "neighbours")
+    """(query, node): the nearest that greedy walks for the nodes in ``queries`` (query) find in all shards."""
+    shards, blocks = nodes.count() // SHARD + 1, queries.count() // ASKED + 1
+
+    def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        parts = [(np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "f4"))]
+        if shard.num_rows and asked.num_rows:
+            shard = shard.sort_by("node")
+            ids, units = shard["node"].to_numpy(), _units(shard["code"].to_pylist())
+            others = shard["others"].combine_chunks()
+            node = np.repeat(np.arange(len(ids)), others.value_lengths().to_numpy())
+            other = np.searchsorted(ids, others.flatten().to_numpy())
+            ways = _both_ways(node, other, np.einsum("ij,ij->i", units[node], units[other]), len(ids))
+            entries = np.random.default_rng(0).permutation(len(ids))[:ENTRIES]
+            names, wanted = asked["query"].to_numpy(), _units(asked["query_code"].to_pylist())
+            for at in range(0, len(names), TOGETHER):
+                name, unit = names[at:at + TOGETHER], wanted[at:at + TOGETHER]
+                start = entries[np.argsort(-(unit @ units[entries].T), axis=1)[:, :ENTERED]]
+                own = np.minimum(np.searchsorted(ids, name), len(ids) - 1)
+                here = ids[own] == name
+                start[here] = -1
+                start[here, 0] = own[here]
+                found, near = _walk(ways, units, unit, start)
+                found[ids[found] == name[:, None]] = -1
+                who, rank = np.nonzero((found >= 0) & (np.cumsum(found >= 0, axis=1) <= COMPARED))
+                parts.append((name[who], ids[found[who, rank]], near[who, rank]))
+        return pa.table(dict(zip(("query", "node", "near"), map(np.concatenate, zip(*parts)))))
+
+    lists = graph.groupBy("node").agg(F.collect_list("other").alias("others"))
+    linked = nodes.join(lists, "node", "left").select("node", "code", F.coalesce("others", F.array().cast("array<long>")).alias("others"))
+    sent = _in_shards(linked, "node", shards).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     codes = nodes.select(F.col("node").alias("query"), F.col("code").alias("query_code"))
-    found = written(queries.join(graph, F.col("query") == F.col("node")).select(
-        "query", F.col("other").alias("node"), "near", F.lit(False).alias("expanded")), "neighbours")
+    asked = queries.join(codes, "query").select(
+        "query", "query_code", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    tasks = min(10_000, shards * blocks)
+    found = sent.repartition(tasks, "shard", "block").groupBy("shard", "block").cogroup(
+        asked.repartition(tasks, "shard", "block").groupBy("shard", "block")).applyInArrow(
+        search, "query long, node long, near float")
     best = Window.partitionBy("query").orderBy(F.desc("near"), "node")
-    # Of the nearest nodes found, those that the walk has not looked behind yet, nearest first.
-    waiting = F.sum((~F.col("expanded")).cast("int")).over(best.rowsBetween(Window.unboundedPreceding, 0))
-    while True:
-        ranked = written(found.withColumn("next", ~F.col("expanded") & (F.row_number().over(best) <= WIDTH)
-                                          & (waiting <= EXPANDED)), "neighbours")
-        if ranked.where("next").isEmpty():
-            break
-        new = ranked.where("next").select("query", F.col("node").alias("host")).join(ways, "host").where(
-            "node <> query").select("query", "node").distinct().join(ranked, ["query", "node"], "left_anti")
-        scored = new.join(nodes, "node").join(codes, "query").select("query", "node", "code", "query_code").mapInArrow(
-            _score, "query long, node long, near float")
-        found = written(ranked.select("query", "node", "near", (F.col("expanded") | F.col("next")).alias("expanded")).union(
-            scored.withColumn("expanded", F.lit(False))), "neighbours")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPARED).select("query", "node")
+    return written(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPARED).select(
+        "query", "node"), "neighbours")
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -166,6 +166,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert [got[0, n] for n in range(1, 6)] == [300, 301, 302, 303, 304]
 
 
+def test_nearest_vectors_are_found_in_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "SHARD", 100)
+    monkeypatch.setattr(neighbour_graph, "ASKED", 4)
+    units = np.random.default_rng(2).normal(size=(450, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): r.vec_id for r in neighbour_graph.nearest_vectors(vectors, F.col("id") % 50 == 0).collect()}
+    best = np.argsort(-(units[::50] @ units.T), axis=1)[:, 1:6]
+    assert found == {(50 * q, n + 1): i for q, row in enumerate(best) for n, i in enumerate(row)}
+
+
 def test_walks_go_on_until_nothing_near_is_left(spark):
     angles = np.linspace(0, 1, 30)
     codes = [np.round(127 * np.array([np.cos(a), np.sin(a)])).astype(np.int8).tobytes() for a in angles]
