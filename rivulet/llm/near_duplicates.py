@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.membership import with_ids
-from rivulet.llm.shingles import shingle_hashes
+from rivulet.llm.shingles import WordHashes, shingle_hashes
 from rivulet.llm.texts import add_text_columns, read_documents, written
 
 SIMILARITY = 75             # percent
@@ -39,6 +39,7 @@ SKETCH_SIZE = 64
 LEAST_SHARED = 28
 BLOCK_SHINGLES = 200_000    # a block of a group holds about so many shingles (1.6 MB) at most,
 BLOCK_CLASSES = 400         # and so many classes
+TEXTS_AT_ONCE = 500         # whose full sets a task holds together
 
 _FEATURES = StructType([
     StructField("n_shingles", LongType()), StructField("set_key", BinaryType()),
@@ -47,8 +48,10 @@ _SET = StructType([StructField("shingles", BinaryType())])
 
 
 def _sketch_texts():
+    known = WordHashes()
+
     def compute(texts):
-        sets = [shingle_hashes(t) for t in texts]
+        sets = [shingle_hashes(t, known) for t in texts]
         return [[len(s) for s in sets],
                 [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 [s[:SKETCH_SIZE].view(np.int64) for s in sets]]
@@ -56,7 +59,8 @@ def _sketch_texts():
 
 
 def _shingle_texts():
-    return lambda texts: [[shingle_hashes(t).tobytes() for t in texts]]
+    known = WordHashes()
+    return lambda texts: [[shingle_hashes(t, known).tobytes() for t in texts]]
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def _links(docs: DataFrame, doc_id: str, text: str, classes: DataFrame) -> DataF
              F.greatest("block", "other").alias("second"))
     wanted = members.select(F.col("member").alias("id")).distinct()
     texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    sets = add_text_columns(with_ids(texts, "id", wanted), "text", _shingle_texts, _SET)
+    sets = add_text_columns(with_ids(texts, "id", wanted), "text", _shingle_texts, _SET, TEXTS_AT_ONCE)
     full = placed.join(sets.select(F.col("id").alias("member"), "shingles"), "member")
     return full.groupBy("leader", "first", "second").applyInPandas(_block_links, "a long, b long")
 
@@ -160,7 +164,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
                          F.col(f"`{text}`").alias("text"))
-    features = written(add_text_columns(source, "text", _sketch_texts, _FEATURES).drop("text"),
+    features = written(add_text_columns(source, "text", _sketch_texts, _FEATURES, TEXTS_AT_ONCE).drop("text"),
                        "near-duplicates")
     classes = features.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select(

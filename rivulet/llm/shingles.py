@@ -16,8 +16,8 @@ _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E377
                          0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
-class _WordHashes(dict):
-    """Hashes of words seen by this Python worker; emptied when it grows too large."""
+class WordHashes(dict):
+    """Hashes of the words seen by a task; emptied when it grows too large."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -26,9 +26,6 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def ascii_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, as UTF-8 bytes with A-Z lower-cased."""
     return text.encode("utf-8", "replace").lower().split() if text else []
@@ -41,16 +38,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
+def shingle_hashes(text: str | None, known: WordHashes | None = None) -> np.ndarray:
     """Sorted distinct hashes (uint64) of the text's five-word shingles.
 
     A text with fewer words has one shingle, its whole word sequence; a text
-    without words has none.
+    without words has none. ``known`` remembers the hashes of words between texts.
     """
     words = ascii_words(text)
     if not words:
         return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    known = WordHashes() if known is None else known
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     width = min(len(words), SHINGLE_WORDS)
     count = len(words) - width + 1
     total = np.full(count, SHINGLE_WORDS - width, dtype=np.uint64)

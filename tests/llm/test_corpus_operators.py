@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -71,6 +72,18 @@ def test_empty_tables(docs, labels, name):
     assert OPERATORS[name](docs.limit(0), labels.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("start", [near_duplicates._sketch_texts, near_duplicates._shingle_texts])
+def test_shingled_words_leave_memory_with_their_task(start):
+    text = " ".join(f"word{i}" for i in range(50_000))
+    start()(["a b c d e f"])
+    tracemalloc.start()
+    try:
+        start()([text])
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_match_all_pairs(docs):
     def shingles(text):
         words = (text or "").encode().lower().split()
