@@ -229,6 +229,28 @@ def test_replayed_table_streams_one_batch_per_trigger(spark, sf001, tmp_path):
     assert batches.filter(F.col("cycle") == 1).count() == batches.filter(F.col("cycle") == 0).count()
 
 
+def test_replay_drops_old_entries_of_its_file_log(spark, sf001, tmp_path):
+    from rivulet.plans import requests
+    from rivulet.streaming.replay import read_replay, write_replay
+    path, checkpoint = str(tmp_path / "replay"), tmp_path / "c"
+    write_replay(requests.batch_replay(spark, sf001), path)
+    settings = {"spark.sql.streaming.minBatchesToRetain": "2",
+                "spark.sql.streaming.fileSource.log.compactInterval": "3"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        stream = read_replay(spark, path, requests.REPLAY_SCHEMA)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    query = (stream.writeStream.format("noop").option("checkpointLocation", str(checkpoint))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    micro_batches = query.lastProgress["batchId"] + 1
+    left = [f for f in os.listdir(checkpoint / "sources" / "0") if not f.startswith(".")]
+    assert micro_batches > 20 and len(left) < micro_batches / 2
+
+
 def test_replaced_sentence_is_uncounted_when_the_clock_steps_back(spark):
     touched = spark.sql("""select 'm' as msg_id, timestamp'2024-01-01 10:00:00' as now, array(
         named_struct('ts', timestamp'2024-01-01 09:00:00', 'missing', false, 'sentence', 'new words',
