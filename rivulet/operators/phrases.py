word_phrases: count pairs in smaller tasks and join without sorting

Symptom: Counting pairs of words spilled to disk when a stored part of the documents was large for an executor.
Evidence: With 700 MB executors on 0.10 GB, Spark's event log shows 337 MB spilled, all by the tasks that first count pairs: nearly every pair is new, so their tables far outgrow the text. Texts were split twice as well.
Fix: Texts are dealt out by their length before they are split, once. A pair is one short text instead of two, and pairs are looked up in the word totals by hash joins, which need no sort.
Effect: at 1 GB of input CPU 1958 -> 1227 s, shuffle 7.15 -> 8.29 GB, spill 2.27 -> 0.00 GB, read 2.96 -> 5.22 GB, longest task 94 -> 7 s, peak JVM execution memory of a task 885 -> 168 MB; at 6 GB of input CPU 8152 -> 5640 s, shuffle 34.68 -> 43.80 GB, spill 13.25 -> 0.00 GB, read 14.96 -> 26.60 GB, longest task 134 -> 10 s, peak JVM execution memory of a task 885 -> 237 MB; with hot keys, at 1 GB of input CPU 442 -> 358 s, shuffle 1.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.07 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,4 +1,8 @@
-"""Pairs of neighbouring words, and how much more often they occur than chance would have it."""
+"""Pairs of neighbouring words, and how much more often they occur than chance would have it.
+
+A pair is held as one text, its two words with a space between them: words have no white space,
+and one short text takes less room than two in the tables that count and join the pairs.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +11,41 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import WHITESPACE, is_blocked
 
-PAIR = ["first_word", "second_word"]
+FIRST_WORD = "substring_index(phrase, ' ', 1)"
+SECOND_WORD = "substring_index(phrase, ' ', -1)"
+# Nearly every pair of a text is a new one: a task's table of pairs is many times the size of its texts.
+BYTES_PER_TASK = 8_000_000
+
+
+def in_small_parts(texts: DataFrame, text: str) -> DataFrame:
+    """``texts`` in as many partitions as their length asks for, however large the stored parts are."""
+    parts = -(-(texts.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BYTES_PER_TASK)
+    return texts.repartition(parts) if texts.rdd.getNumPartitions() < parts else texts
 
 
 def count_pairs(texts: DataFrame, text: str) -> DataFrame:
-    """(first_word, second_word, pairs) over all texts. Words stand between ASCII white space;
+    """(phrase, pairs) over all texts. Words stand between ASCII white space;
     a pair with a blocked word is left out, and its neighbours don't move together."""
-    words = F.filter(F.split(text, WHITESPACE), lambda word: word != "")
-    pairs = texts.select(words.alias("words")).where(F.size("words") > 1).select(F.explode(F.arrays_zip(
-        F.expr("slice(words, 1, size(words) - 1)").alias("first_word"),
-        F.expr("slice(words, 2, size(words) - 1)").alias("second_word"))).alias("pair")).select("pair.*")
-    return pairs.where(~is_blocked("first_word") & ~is_blocked("second_word")).groupBy(*PAIR).agg(
-        F.count("*").alias("pairs"))
+    words = F.split(F.trim(text, F.lit(" \t\n\x0B\f\r")), WHITESPACE)
+    pairs = in_small_parts(texts, text).select(words.alias("words")).select(F.explode(F.arrays_zip(
+        F.expr("slice(words, 1, greatest(size(words) - 1, 0))").alias("first_word"),
+        F.expr("slice(words, 2, greatest(size(words) - 1, 0))").alias("second_word"))).alias("pair")).select("pair.*")
+    return pairs.where(~is_blocked("first_word") & ~is_blocked("second_word")).groupBy(
+        F.concat("first_word", F.lit(" "), "second_word").alias("phrase")).agg(F.count("*").alias("pairs"))
 
 
 def add_lift(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with ``lift``: pairs * N / (F * S), for N pairs in all, F with this first and S with this second word.
+    """(first_word, second_word, pairs, lift), with ``lift`` = pairs * N / (F * S), for N pairs in all,
+    F with this first and S with this second word.
 
-    ``pairs`` is read four times, so it should be a written table.
+    ``pairs`` is read four times, so it should be a written table. Its rows are not sorted for
+    the joins: the tables looked up hold each word once, so a task's part of them is small.
     """
-    firsts = pairs.groupBy("first_word").agg(F.sum("pairs").alias("firsts"))
-    seconds = pairs.groupBy("second_word").agg(F.sum("pairs").alias("seconds"))
+    first_word, second_word = F.expr(FIRST_WORD), F.expr(SECOND_WORD)
+    firsts = pairs.groupBy(first_word.alias("first_word")).agg(F.sum("pairs").alias("firsts"))
+    seconds = pairs.groupBy(second_word.alias("second_word")).agg(F.sum("pairs").alias("seconds"))
     total = pairs.agg(F.sum("pairs")).first()[0] or 0
     lift = F.col("pairs").cast("double") * F.lit(float(total)) / (F.col("firsts").cast("double") * F.col("seconds"))
-    return pairs.join(firsts, "first_word").join(seconds, "second_word").select(*PAIR, "pairs", lift.alias("lift"))
+    return pairs.join(firsts.hint("shuffle_hash"), first_word == F.col("first_word")).join(
+        seconds.hint("shuffle_hash"), second_word == F.col("second_word")).select(
+        first_word.alias("first_word"), second_word.alias("second_word"), "pairs", lift.alias("lift"))
