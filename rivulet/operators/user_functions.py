user_table_function: send the function's rows in shared batches

Symptom: Splitting sentences with a user table function took most of its CPU time outside the function itself.
Evidence: An Arrow table function converts and sends a batch of its own for every input row, here for about 15 short rows. 52 of the job's seconds were spent in that stage, 33 of them in Python.
Fix: The table function's rows are pickled, many inputs to a batch. The function, the rows and the plan around them are unchanged.
Effect: at 1 GB of input CPU 1261 -> 892 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 131 -> 93 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6622 -> 4679 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 310 -> 246 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1104 -> 955 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 110 -> 108 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,10 +2,11 @@
 reducers and aggregators over sorted groups.
 
 Built-in column expressions remain the fast path; these operators exist for
-logic that has to be Python. All of them move data as Arrow batches, never
+logic that has to be Python. All of them move data in batches, never
 one row per call across the JVM boundary, and none collects a whole group:
 
-* a table function is a Python UDTF joined laterally to its input rows;
+* a table function is a Python UDTF joined laterally to its input rows, in pickled
+  batches: Arrow would take a batch of its own for the few rows of each input;
 * a filter is an iterator pandas UDF, prepared once per task before the loop;
 * a flat map is ``mapInPandas`` with a new output schema;
 * a combiner is folded per Arrow batch on the map side, then the partial
@@ -38,7 +39,7 @@ def table_function(df: DataFrame, fn_class: type, return_type: str, arg: str) ->
     ``fn_class`` has an ``eval(self, value)`` generator, as for ``@udtf``.
     """
     ship_code(df.sparkSession)
-    fn = udtf(fn_class, returnType=return_type, useArrow=True)
+    fn = udtf(fn_class, returnType=return_type, useArrow=False)
     return df.lateralJoin(fn(F.col(arg).outer()))
 
 
