request_sum_as_of: take a word's rows apart without pandas

Symptom: Answering requests from the live counts took far more Python time than counting the words.
Evidence: The stage that keeps each word's state took 174 of the job's seconds, 7 of them in the JVM. It calls a Python function per word, mostly with a few rows, and selecting rows and columns in pandas made up most of the function: 2.4 to 2.7 ms a word on groups of 30 rows.
Fix: The columns are taken as NumPy arrays and the rows picked from these, which takes 0.5 ms a word on the same groups. State, timers and answers are unchanged.
Effect: at 1 GB of input CPU 1994 -> 1371 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4305 -> 3251 s, shuffle 9.48 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1285 -> 1231 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -69,15 +69,21 @@ def _columns(data: bytes | None, count: int) -> np.ndarray:
     return np.frombuffer(data or b"", dtype="i8").reshape(count, -1)
 
 
+def _picked(batch: pd.DataFrame, rows: np.ndarray, *names: str) -> np.ndarray:
+    """The named columns of some rows. Most words have a few rows only, for which selecting in
+    pandas would take longer than all else that is done with them."""
+    return np.array([batch[name].to_numpy()[rows].astype("i8") for name in names])
+
+
 def answer_word(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in a word's changes and requests, and answer those requests that the watermark has passed."""
     total, changes, waiting = state.get if state.exists else (0, None, None)
     changes, waiting = [_columns(changes, 2)], [_columns(waiting, 2)]
     if not state.hasTimedOut:
         for batch in batches:
-            asked = batch["request_id"].notna()
-            changes.append(batch.loc[~asked, ["at", "change"]].to_numpy(dtype="i8").T)
-            waiting.append(batch.loc[asked, ["at", "request_id"]].to_numpy(dtype="i8").T)
+            asked = batch["request_id"].notna().to_numpy()
+            changes.append(_picked(batch, ~asked, "at", "change"))
+            waiting.append(_picked(batch, asked, "at", "request_id"))
     changes, waiting = np.concatenate(changes, axis=1), np.concatenate(waiting, axis=1)
     passed = 1000 * state.getCurrentWatermarkMs()
     changes = changes[:, np.argsort(changes[0], kind="stable")]
